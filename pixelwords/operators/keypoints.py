@@ -97,6 +97,8 @@ def validation_reasons(keypoints: DataFrame) -> DataFrame:
         F.first("descriptor").alias("descriptor"),
         F.first("energy").alias("energy"),
         F.first("label").alias("label"),
+        F.first("x").alias("x"),
+        F.first("y").alias("y"),
     )
     joined = per_id.join(runs, per_id["image"] == runs["run_image"], "left")
     e = F.col("energy")
@@ -108,4 +110,6 @@ def validation_reasons(keypoints: DataFrame) -> DataFrame:
         .when(e < MIN_ENERGY, "low_energy")
         .when(F.col("label").isNull() | F.col("label").rlike(r"^\s*$"), "no_label")
     )
-    return joined.select("kp_id", "image", "copies", reason.alias("reason"), "label", "extracted_at")
+    return joined.select(
+        "kp_id", "image", "copies", reason.alias("reason"), "label", "x", "y", "energy", "descriptor", "extracted_at"
+    )

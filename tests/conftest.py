@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -49,6 +50,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -76,4 +79,4 @@ def assert_same_rows(spark_df, sql: str, folder: str, key: list[str], digits: in
     assert len(g) == len(got), "duplicate keys in result"
     assert set(g) == set(w), f"keys differ: only spark {sorted(set(g) - set(w))[:5]}, only sql {sorted(set(w) - set(g))[:5]}"
     bad = [(g[k], w[k]) for k in g if g[k] != w[k]]
-    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+    assert not bad, f"{len(bad)} rows differ, e.g. {str(bad[:2])[:1500]}"
