@@ -68,22 +68,31 @@ def block_top_k(
     q_ids: np.ndarray,
     c: np.ndarray,
     c_ids: np.ndarray,
-    k: int,
-    exclude_self: bool = False,
+    k,
+    q_groups: np.ndarray | None = None,
+    c_groups: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` nearest corpus rows of every query row within one block pair.
 
+    ``k`` is one number or one per query. When groups are given, a query never
+    meets a corpus row of its own group (its own id, or its own fold).
+
     Returns parallel arrays (query index, corpus index, exact squared distance),
     ordered per query by distance and then by corpus id, so that merging the
     blocks of one query and keeping the first k again gives the exact answer.
     """
     nq, nc = q.shape[0], c.shape[0]
-    if nq == 0 or nc == 0 or k <= 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, np.zeros(0, dtype=np.float64)
+    empty = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64))
+    if nq == 0 or nc == 0:
+        return empty
+    ks = np.broadcast_to(np.asarray(k, dtype=np.int64), (nq,))
     id_rank = np.empty(nc, dtype=np.int64)
     id_rank[np.argsort(c_ids, kind="stable")] = np.arange(nc)
-    position = {cid: j for j, cid in enumerate(c_ids)} if exclude_self else None
+    members = None
+    if q_groups is not None and c_groups is not None:
+        members = {}
+        for j, g in enumerate(c_groups):
+            members.setdefault(g, []).append(j)
     qn = np.einsum("ij,ij->i", q, q)
     cn = np.einsum("ij,ij->i", c, c)
     approx = qn[:, None] + cn[None, :] - 2.0 * (q @ c.T)
@@ -91,23 +100,65 @@ def block_top_k(
     out_q, out_c, out_d = [], [], []
     for i in range(nq):
         row = approx[i]
-        own = position.get(q_ids[i]) if position is not None else None
-        if own is not None:
+        banned = members.get(q_groups[i], []) if members is not None else []
+        if banned:
             row = row.copy()
-            row[own] = np.inf
-        m = min(k, nc - (own is not None))
+            row[banned] = np.inf
+        m = min(int(ks[i]), nc - len(banned))
         if m <= 0:
             continue
         kth = np.partition(row, m - 1)[m - 1]
         cand = np.flatnonzero(row <= kth + 2.0 * (_REL_SLACK * (qn[i] + cmax) + 1e-12))
-        if own is not None:
-            cand = cand[cand != own]
         exact = ((c[cand] - q[i]) ** 2).sum(axis=1)
         order = np.lexsort((id_rank[cand], exact))[:m]
         out_q.append(np.full(len(order), i, dtype=np.int64))
         out_c.append(cand[order].astype(np.int64))
         out_d.append(exact[order])
     if not out_q:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, np.zeros(0, dtype=np.float64)
+        return empty
     return np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_d)
+
+
+def pairs_within(
+    q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.ndarray, radius2: float, forest: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (query index, corpus index, squared distance) with distance at most ``sqrt(radius2)``.
+
+    Only pairs with query id < corpus id are returned. With ``forest`` the
+    pairs are thinned to a spanning forest of the block's links, which keeps
+    every connection while emitting fewer than nq + nc pairs per block.
+    """
+    empty = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64))
+    if q.shape[0] == 0 or c.shape[0] == 0:
+        return empty
+    qn = np.einsum("ij,ij->i", q, q)
+    cn = np.einsum("ij,ij->i", c, c)
+    approx = qn[:, None] + cn[None, :] - 2.0 * (q @ c.T)
+    slack = 2.0 * (_REL_SLACK * (qn[:, None] + cn[None, :]) + 1e-12)
+    qi, ci = np.nonzero(approx <= radius2 + slack)
+    keep = q_ids[qi] < c_ids[ci]
+    qi, ci = qi[keep], ci[keep]
+    diff = q[qi] - c[ci]
+    d = np.einsum("ij,ij->i", diff, diff)
+    ok = d <= radius2
+    qi, ci, d = qi[ok], ci[ok], d[ok]
+    if not forest or len(qi) == 0:
+        return qi.astype(np.int64), ci.astype(np.int64), d
+    parent: dict = {}
+
+    def find(x):
+        root = x
+        while parent.get(root, root) != root:
+            root = parent[root]
+        while parent.get(x, x) != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    take = []
+    for n, (a, b) in enumerate(zip(q_ids[qi], c_ids[ci])):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+            take.append(n)
+    take = np.asarray(take, dtype=np.int64)
+    return qi[take].astype(np.int64), ci[take].astype(np.int64), d[take]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelwords.functions.columns import seeded_hash
-from pixelwords.functions.kernels import block_top_k, nearest_k_rows, nearest_rows, stack_vectors
+from pixelwords.functions.kernels import block_top_k, nearest_k_rows, nearest_rows, pairs_within, stack_vectors
 
 #: Most rows of one side that a single block pair holds.
 BLOCK_ROWS = 2048
@@ -46,7 +46,7 @@ def _pair_schema(carry: list[T.StructField]) -> T.StructType:
     )
 
 
-def _local_top_k(k: int, exclude_self: bool, carry: list[str], schema: T.StructType):
+def _local_top_k(k: int, groups: bool, carry: list[str], schema: T.StructType, per_query_k: bool = False):
     names = [f.name for f in schema.fields]
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -56,7 +56,10 @@ def _local_top_k(k: int, exclude_self: bool, carry: list[str], schema: T.StructT
         c = stack_vectors(right["_cv"].tolist())
         q_ids = left["query"].to_numpy(dtype=object)
         c_ids = right["neighbor"].to_numpy(dtype=object)
-        qi, ci, dist = block_top_k(q, q_ids, c, c_ids, k, exclude_self)
+        ks = left["_k"].to_numpy(dtype=np.int64) if per_query_k else k
+        qg = left["_qg"].to_numpy(dtype=object) if groups else None
+        cg = right["_cg"].to_numpy(dtype=object) if groups else None
+        qi, ci, dist = block_top_k(q, q_ids, c, c_ids, ks, qg, cg)
         rank = np.ones(len(qi), dtype=np.int32)
         if len(qi):
             starts = np.r_[True, qi[1:] != qi[:-1]]
@@ -80,6 +83,18 @@ def _rerank(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col):
+    q_cols = [F.col(query_id).cast("string").alias("query"), F.col(features).alias("_qv")]
+    c_cols = [F.col(corpus_id).cast("string").alias("neighbor"), F.col(features).alias("_cv"), *carry]
+    groups = exclude_self or query_group is not None
+    if groups:
+        q_cols.append((F.col(query_id) if exclude_self else F.col(query_group)).cast("string").alias("_qg"))
+        c_cols.append((F.col(corpus_id) if exclude_self else F.col(corpus_group)).cast("string").alias("_cg"))
+    if k_col:
+        q_cols.append(F.col(k_col).cast("bigint").alias("_k"))
+    return queries.select(*q_cols), corpus.select(*c_cols), groups
+
+
 def knn_join(
     queries: DataFrame,
     corpus: DataFrame,
@@ -90,19 +105,23 @@ def knn_join(
     exclude_self: bool = False,
     carry: list[str] | None = None,
     block_rows: int = BLOCK_ROWS,
+    query_group: str | None = None,
+    corpus_group: str | None = None,
+    k_col: str | None = None,
 ) -> DataFrame:
     """Exact k nearest corpus rows of every query row.
 
-    Returns ``(query, rank, neighbor, distance, *carry)`` with min(k, corpus size)
-    rows per query (one fewer candidate with ``exclude_self``, which skips a
-    corpus row with the query's own id). ``carry`` names corpus columns to copy
+    Returns ``(query, rank, neighbor, distance, *carry)`` with min(k, corpus
+    size) rows per query. ``exclude_self`` skips the corpus row with the
+    query's own id; ``query_group``/``corpus_group`` skip every corpus row of
+    the query's group (such as its own cross-validation fold). ``k_col`` gives
+    each query its own k (at most ``k``). ``carry`` names corpus columns to copy
     to the output, such as the neighbour's class.
     """
     carry = carry or []
     carry_fields = [T.StructField(c, corpus.schema[c].dataType, True) for c in carry]
     schema = _pair_schema(carry_fields)
-    q = queries.select(F.col(query_id).cast("string").alias("query"), F.col(features).alias("_qv"))
-    c = corpus.select(F.col(corpus_id).cast("string").alias("neighbor"), F.col(features).alias("_cv"), *carry)
+    q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col)
     q_blocks = max(1, math.ceil(q.count() / block_rows))
     c_blocks = max(1, math.ceil(c.count() / block_rows))
     q = q.withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(q_blocks))).withColumn(
@@ -114,11 +133,63 @@ def knn_join(
     pairs = (
         q.groupBy("_qb", "_cb")
         .cogroup(c.groupBy("_qb", "_cb"))
-        .applyInPandas(_local_top_k(k, exclude_self, carry, schema), schema)
+        .applyInPandas(_local_top_k(k, groups, carry, schema, k_col is not None), schema)
     )
     return pairs if c_blocks == 1 else _rerank(pairs, k)
 
 
+def pairs_within_radius(
+    vectors: DataFrame,
+    radius2: float,
+    key: str = "image",
+    features: str = "features",
+    forest: bool = False,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """``(left, right, distance)``: all pairs of rows within squared distance ``radius2``, left < right.
+
+    A blocked self-join: block pairs (a, b) with a <= b are compared by a NumPy
+    kernel, so no pair is materialised unless it qualifies. With ``forest``
+    each block pair only emits a spanning forest of its links, enough to find
+    connected groups with fewer than two rows per input row and block.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("left", T.StringType(), False),
+            T.StructField("right", T.StringType(), False),
+            T.StructField("distance", T.DoubleType(), False),
+        ]
+    )
+    base = vectors.select(F.col(key).cast("string").alias("_id"), F.col(features).alias("_v"))
+    blocks = max(1, math.ceil(base.count() / block_rows))
+    own = base.withColumn("_b", F.pmod(F.xxhash64("_id"), F.lit(blocks)))
+    # Each row meets its own block and every later block as the left side ...
+    left = own.withColumn("_other", F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1)))).select(
+        F.col("_id").alias("_lid"), F.col("_v").alias("_lv"), F.col("_b").alias("_lb"), F.col("_other").alias("_rb")
+    )
+    # ... and its own block and every earlier block as the right side.
+    right = own.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_b")))).select(
+        F.col("_id").alias("_rid"), F.col("_v").alias("_rv"), F.col("_other").alias("_lb"), F.col("_b").alias("_rb")
+    )
+
+    def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        if lpdf.empty or rpdf.empty:
+            return pd.DataFrame({"left": [], "right": [], "distance": []})
+        a = stack_vectors(lpdf["_lv"].tolist())
+        b = stack_vectors(rpdf["_rv"].tolist())
+        a_ids = lpdf["_lid"].to_numpy(dtype=object)
+        b_ids = rpdf["_rid"].to_numpy(dtype=object)
+        i1, j1, d1 = pairs_within(a, a_ids, b, b_ids, radius2, forest)
+        i2, j2, d2 = pairs_within(b, b_ids, a, a_ids, radius2, forest)
+        lefts = np.concatenate([a_ids[i1], b_ids[i2]])
+        rights = np.concatenate([b_ids[j1], a_ids[j2]])
+        out = pd.DataFrame({"left": lefts, "right": rights, "distance": np.concatenate([d1, d2])})
+        return out.drop_duplicates(["left", "right"])
+
+    pairs = left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb")).applyInPandas(run, schema)
+    return pairs.dropDuplicates(["left", "right"])
+
+
 def knn_join_partitioned(
     queries: DataFrame,
     corpus: DataFrame,
@@ -143,12 +214,12 @@ def knn_join_partitioned(
     cells gives the exact answer.
     """
     carry = carry or []
-    spark = corpus.sparkSession
     carry_fields = [T.StructField(c, corpus.schema[c].dataType, True) for c in carry]
     schema = _pair_schema(carry_fields)
-    c = corpus.select(F.col(corpus_id).cast("string").alias("neighbor"), F.col(features).alias("_cv"), *carry)
-    q = queries.select(F.col(query_id).cast("string").alias("query"), F.col(features).alias("_qv"))
+    q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, None, None, None)
     n_corpus = c.count()
+    if n_corpus == 0:
+        return corpus.sparkSession.createDataFrame([], schema)
     if cells is None:
         cells = max(1, int(round(math.sqrt(n_corpus / 4.0))))
     cells = min(cells, MAX_PIVOTS, max(1, n_corpus))
@@ -200,9 +271,8 @@ def knn_join_partitioned(
     pairs = (
         q.groupBy("_cell", "_sub")
         .cogroup(c.groupBy("_cell", "_sub"))
-        .applyInPandas(_local_top_k(k, exclude_self, carry, schema), schema)
+        .applyInPandas(_local_top_k(k, groups, carry, schema), schema)
     )
-    del spark
     return _rerank(pairs, k)
 
 
