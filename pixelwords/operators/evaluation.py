@@ -27,16 +27,17 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
     return pred.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("images"))
 
 
-def _per_class(pred: DataFrame) -> DataFrame:
-    """``(label, tp, predicted, support)`` for every class that is true or predicted."""
-    truth = pred.groupBy("label").agg(
-        F.count(F.lit(1)).alias("support"), F.sum((F.col("label") == F.col("prediction")).cast("int")).alias("tp")
-    )
-    guessed = pred.filter(F.col("prediction").isNotNull()).groupBy(F.col("prediction").alias("label")).agg(
+def _per_class(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``(*by, label, tp, predicted, support)`` for every class that is true or predicted."""
+    by = by or []
+    hit = F.coalesce((F.col("label") == F.col("prediction")).cast("int"), F.lit(0))
+    truth = pred.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("support"), F.sum(hit).alias("tp"))
+    guessed = pred.filter(F.col("prediction").isNotNull()).groupBy(*by, F.col("prediction").alias("label")).agg(
         F.count(F.lit(1)).alias("predicted")
     )
-    both = truth.join(guessed, "label", "full_outer")
+    both = truth.join(guessed, [*by, "label"], "full_outer")
     return both.select(
+        *by,
         "label",
         F.coalesce(F.col("tp"), F.lit(0)).cast("bigint").alias("tp"),
         F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint").alias("predicted"),
@@ -57,13 +58,14 @@ def class_report(pred: DataFrame) -> DataFrame:
     return staged.select("label", "precision", "recall", f1.alias("f1"), "support")
 
 
-def weighted_f1(pred: DataFrame) -> DataFrame:
-    """One row: the F1 of each class weighted by its true rows (precision 0 if never predicted)."""
-    per = _per_class(pred)
+def weighted_f1(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The F1 of each class weighted by its true rows (precision 0 if never predicted); one row per ``by`` group."""
+    by = by or []
+    per = _per_class(pred, by)
     p = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(F.lit(0.0))
     r = F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(F.lit(0.0))
     f1 = F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-    return per.agg((F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
+    return per.groupBy(*by).agg((F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
 def label_distribution(images: DataFrame) -> DataFrame:

@@ -204,6 +204,54 @@ def knn_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
     return scored.groupBy("k").agg((F.sum(hit) / F.count(F.lit(1))).alias("accuracy"))
 
 
+def cross_validate_knn(
+    spark: SparkSession, folder: str, ks: tuple[int, ...] = (1, 3, 5, 7, 9), folds: int = 5
+) -> DataFrame:
+    """Choose k by five-fold cross-validation on train images, scored by weighted F1, then refit.
+
+    One exact search gives every train image its nearest train images outside
+    its own fold, for the largest k; each k then votes from a prefix of that
+    list (most votes, ties to the smaller class name). The chosen k is refitted
+    on all train images and its test predictions are saved.
+    """
+    from pixelwords.functions.columns import seeded_hash
+
+    run = Corpus(spark, folder, "cross_validation")
+    vectors = run.vectors()
+    train = vectors.filter(F.col("split") == "train").withColumn(
+        "fold", F.pmod(seeded_hash("fold", "image"), F.lit(folds))
+    )
+    train = train.withColumn("neighbor_label", F.col("label"))
+    near = knn_join(train, train, max(ks), query_group="fold", corpus_group="fold", carry=["neighbor_label"])
+    near = run.save(near, "fold_neighbors")
+    k_values = F.array(*[F.lit(k) for k in ks])
+    per_k = near.withColumn("k", F.explode(F.filter(k_values, lambda k: k >= F.col("rank"))))
+    votes = per_k.groupBy("k", "query", F.col("neighbor_label").alias("prediction")).agg(
+        F.count(F.lit(1)).alias("votes")
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("k", "query").orderBy(F.col("votes").desc(), F.col("prediction"))
+    won = votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    truth = train.select(F.col("image").alias("query"), "label", "fold").withColumn("k", F.explode(k_values))
+    pred = truth.join(won.select("k", "query", "prediction"), ["k", "query"], "left")
+    per_fold = ev.weighted_f1(pred, by=["k", "fold"])
+    scores = per_fold.groupBy("k").agg(F.avg("weighted_f1").alias("mean_f1"))
+    # Scores equal up to rounding noise tie, and a tie goes to the smaller k.
+    best = Window.orderBy(F.round("mean_f1", 12).desc(), F.col("k"))
+    # One row per candidate k: the global ordering runs over a table of len(ks) rows.
+    scores = scores.withColumn("chosen", F.row_number().over(best) == 1).select(
+        F.col("k").cast("int").alias("k"), "mean_f1", "chosen"
+    )
+    scores = run.save(scores, "scores")
+    chosen = scores.filter("chosen").first()
+    if chosen is not None:
+        test_pred = _predictions(run, vectors.filter(F.col("split") == "train").unionByName(
+            vectors.filter(F.col("split") == "test")), int(chosen["k"]), size_ties=False)
+        _save_predictions(run, test_pred.filter(F.col("split") == "test"), "test_predictions")
+    return scores
+
+
 #: Reference SQL: accuracy of the nearest-train-image class per split.
 NEAREST_TRAIN_ACCURACY_SQL = (
     IMAGE_VECTORS_SQL
@@ -283,3 +331,37 @@ SELECT query, rank, neighbor, distance FROM ranked WHERE split = 'test' AND rank
 
 #: Reference SQL: the split of every image with keypoints.
 SPLIT_SQL = IMAGE_VECTORS_SQL + "SELECT image, label, split FROM vectors"
+
+#: Reference SQL: five-fold cross-validation of k over train images.
+CROSS_VALIDATION_SQL = (
+    IMAGE_VECTORS_SQL
+    + """, tr AS (SELECT *, ('0x' || substr(md5('fold:' || image), 1, 8))::BIGINT % 5 AS fold
+           FROM vectors WHERE split = 'train'),
+pairs AS (SELECT q.image AS query, q.label, q.fold, c.image AS neighbor, c.label AS neighbor_label,
+                 list_sum(list_transform(range(1, len(q.features) + 1),
+                                         lambda i: (q.features[i] - c.features[i]) ^ 2)) AS distance
+          FROM tr q JOIN tr c ON c.fold <> q.fold),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY distance, neighbor) AS rank FROM pairs),
+ks AS (SELECT unnest([1, 3, 5, 7, 9]) AS k),
+votes AS (SELECT ks.k, r.query, r.neighbor_label AS prediction, count(*) AS votes
+          FROM ranked r JOIN ks ON r.rank <= ks.k GROUP BY ALL),
+won AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k, query ORDER BY votes DESC, prediction) AS r
+                       FROM votes) WHERE r = 1),
+pred AS (SELECT ks.k, t.image, t.label, t.fold, w.prediction FROM tr t CROSS JOIN ks
+         LEFT JOIN won w ON w.k = ks.k AND w.query = t.image),
+classes AS (SELECT DISTINCT k, fold, label FROM pred UNION SELECT DISTINCT k, fold, prediction FROM pred
+            WHERE prediction IS NOT NULL),
+per AS (SELECT c.k, c.fold, c.label,
+               (SELECT count(*) FROM pred p WHERE p.k = c.k AND p.fold = c.fold AND p.label = c.label
+                                            AND p.prediction = c.label) AS tp,
+               (SELECT count(*) FROM pred p WHERE p.k = c.k AND p.fold = c.fold AND p.prediction = c.label) AS predicted,
+               (SELECT count(*) FROM pred p WHERE p.k = c.k AND p.fold = c.fold AND p.label = c.label) AS support
+        FROM classes c),
+pr AS (SELECT k, fold, support, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS p,
+              CASE WHEN support > 0 THEN tp / support ELSE 0 END AS r FROM per),
+f AS (SELECT k, fold, sum(CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END * support) / sum(support) AS f1
+      FROM pr GROUP BY k, fold),
+m AS (SELECT k, avg(f1) AS mean_f1 FROM f GROUP BY k)
+SELECT k, mean_f1, row_number() OVER (ORDER BY round(mean_f1, 12) DESC, k) = 1 AS chosen FROM m
+"""
+)

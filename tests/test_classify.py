@@ -37,3 +37,36 @@ def test_knn_join_exact(spark, scale):
 def test_split(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(c.train_test_split(spark, folder), c.SPLIT_SQL, folder, ["image"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cross_validate_knn(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(c.cross_validate_knn(spark, folder), c.CROSS_VALIDATION_SQL, folder, ["k"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_partitioned_search_recall(spark, scale):
+    from tests.conftest import duck
+
+    folder = data_dir(scale)
+    exact = duck(folder).execute(c.TEST_KNN_SQL).fetchall()
+    kth = {}
+    for q, rank, n, d in exact:
+        kth[q] = max(kth.get(q, 0.0), d)
+    got = c.knn_join_partitioned_search(spark, folder).collect()
+    counts = {}
+    for r in got:
+        counts[r.query] = counts.get(r.query, 0) + 1
+    assert counts == {q: sum(1 for x in exact if x[0] == q) for q in kth}
+    inside = sum(1 for r in got if r.distance <= kth[r.query] + 1e-9)
+    assert inside >= 0.9 * len(got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_tree_classifier_agrees_with_exact(spark, scale):
+    folder = data_dir(scale)
+    tree = {r.image: r.prediction for r in c.classify_tree_knn(spark, folder).collect() if r.split == "test"}
+    run = c.Corpus(spark, folder)
+    exact = {r.image: r.prediction for r in c._predictions(run, run.vectors(), 2).collect() if r.split == "test"}
+    assert sum(tree[i] == exact[i] for i in exact) >= 0.95 * len(exact)
