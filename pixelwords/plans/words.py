@@ -211,6 +211,67 @@ def classify_new_images(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_iter: int, seed: int) -> DataFrame:
+    """Fit k-means on the current valid keypoints (or a seeded sample), save the vocabulary, assign all."""
+    import math
+
+    from pixelwords.functions.columns import seeded_hash
+    from pixelwords.operators.keypoints import flatten_descriptors
+    from pixelwords.operators.vocabulary import (
+        KEYPOINTS_PER_WORD,
+        centroid_matrix,
+        fit_vocabulary,
+        load_vocabulary,
+        save_vocabulary,
+    )
+
+    kp = run.save(flatten_descriptors(run.keypoints()).drop("descriptor"), "keypoints")
+    n = kp.count()
+    if n == 0:
+        raise ValueError("no valid keypoints to fit a vocabulary on")
+    k = k or max(2, math.floor(n / KEYPOINTS_PER_WORD))
+    fit_rows = kp
+    if sample_rows is not None and n > sample_rows:
+        # A hash of the id picks the sample: the same rows on every run and every retry.
+        scale = 1_000_000
+        keep = int(scale * sample_rows / n)
+        fit_rows = kp.filter(F.pmod(seeded_hash(str(seed), F.col("kp_id").cast("string")), F.lit(scale)) < keep)
+    vocab = save_vocabulary(fit_vocabulary(fit_rows, k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
+    words = centroid_matrix(load_vocabulary(run.spark, f"{run.run_dir}/vocabulary"))
+    del vocab
+    assigned = assign_words(kp, words, features="features", distance=None)
+    out = assigned.select("kp_id", "image", parent_folder("image").alias("label"), "cluster")
+    return run.save(out, "clustered_keypoints")
+
+
+def quantise_keypoints(
+    spark: SparkSession, folder: str, k: int | None = None, max_iter: int = 100, seed: int = 1234
+) -> DataFrame:
+    """Fit a k-means vocabulary on all current valid keypoints and assign each its nearest word.
+
+    k is one word per 10,000 keypoints (at least 2) unless given. The
+    vocabulary and the clustered keypoints are saved; assigning again from the
+    saved vocabulary gives the same clusters.
+    """
+    return _fit_and_assign(Corpus(spark, folder, "quantise"), None, k, max_iter, seed)
+
+
+def sampled_vocabulary_fit(
+    spark: SparkSession,
+    folder: str,
+    sample_rows: int = 100_000,
+    k: int | None = None,
+    max_iter: int = 100,
+    seed: int = 1234,
+) -> DataFrame:
+    """Fit the vocabulary on a seeded sample of about ``sample_rows`` keypoints, then assign every keypoint.
+
+    The fit costs the same however large the collection grows; assignment
+    stays a single pass with no shuffle.
+    """
+    return _fit_and_assign(Corpus(spark, folder, "sampled_quantise"), sample_rows, k, max_iter, seed)
+
+
 #: Reference SQL: the nearest word of every current valid keypoint.
 ASSIGN_WORDS_SQL = IMAGE_VECTORS_SQL + "SELECT kp_id, image, label, cluster, distance FROM words"
 

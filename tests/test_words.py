@@ -62,3 +62,33 @@ def test_approximate_counts_within_bounds(spark):
     exact = {r.cluster: r.images for r in w.cluster_usage_report(spark, folder).collect() if r.images > 0}
     assert set(est) == set(exact)
     assert all(abs(est[c] - exact[c]) <= 0.15 * exact[c] for c in exact)
+
+
+@pytest.mark.parametrize("sampled", [False, True])
+def test_quantise_laws(spark, sampled):
+    import numpy as np
+
+    from pixelwords.plans.common import Corpus
+
+    folder = data_dir("sf0.01")
+    if sampled:
+        out = w.sampled_vocabulary_fit(spark, folder, sample_rows=2000)
+    else:
+        out = w.quantise_keypoints(spark, folder)
+    rows = out.collect()
+    run_dir = out.inputFiles()[0].split("/clustered_keypoints")[0].replace("file:", "")
+    vocab = sorted(spark.read.parquet(f"{run_dir}/vocabulary").collect())
+    cents = np.array([v.centroid for v in vocab])
+    k = len(cents)
+    desc = {r.kp_id: np.array(r.descriptor, dtype=float) for r in Corpus(spark, folder).keypoints().collect()}
+    assert {r.kp_id for r in rows} == set(desc)
+    assert k == max(2, len(desc) // 10000)
+    members = {c: [] for c in range(k)}
+    for r in rows:
+        d = ((cents - desc[r.kp_id]) ** 2).sum(axis=1)
+        assert r.cluster == int(np.argmin(d))
+        members[r.cluster].append(desc[r.kp_id])
+    if not sampled:
+        for c, m in members.items():
+            if m:
+                assert np.allclose(np.mean(m, axis=0), cents[c], rtol=1e-4, atol=1e-3)
