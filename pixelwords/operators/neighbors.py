@@ -46,12 +46,18 @@ def _pair_schema(carry: list[T.StructField]) -> T.StructType:
     )
 
 
+def _empty_pairs(names: list[str]) -> pd.DataFrame:
+    """An empty result with the column types of a pair table."""
+    kinds = {"rank": np.int32, "distance": np.float64}
+    return pd.DataFrame({n: np.array([], dtype=kinds.get(n, object)) for n in names})
+
+
 def _local_top_k(k: int, groups: bool, carry: list[str], schema: T.StructType, per_query_k: bool = False):
     names = [f.name for f in schema.fields]
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({n: [] for n in names})
+            return _empty_pairs(names)
         q = stack_vectors(left["_qv"].tolist())
         c = stack_vectors(right["_cv"].tolist())
         q_ids = left["query"].to_numpy(dtype=object)
@@ -124,11 +130,12 @@ def knn_join(
     q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col)
     q_blocks = max(1, math.ceil(q.count() / block_rows))
     c_blocks = max(1, math.ceil(c.count() / block_rows))
-    q = q.withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(q_blocks))).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))
+    # Both sides must group on keys of the same type, or equal keys hash apart.
+    q = q.withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("bigint")).withColumn(
+        "_cb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(c_blocks - 1).cast("bigint")))
     )
-    c = c.withColumn("_cb", F.pmod(F.xxhash64("neighbor"), F.lit(c_blocks))).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))
+    c = c.withColumn("_cb", F.pmod(F.xxhash64("neighbor"), F.lit(c_blocks)).cast("bigint")).withColumn(
+        "_qb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(q_blocks - 1).cast("bigint")))
     )
     pairs = (
         q.groupBy("_qb", "_cb")
@@ -162,19 +169,19 @@ def pairs_within_radius(
     )
     base = vectors.select(F.col(key).cast("string").alias("_id"), F.col(features).alias("_v"))
     blocks = max(1, math.ceil(base.count() / block_rows))
-    own = base.withColumn("_b", F.pmod(F.xxhash64("_id"), F.lit(blocks)))
+    own = base.withColumn("_b", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("bigint"))
     # Each row meets its own block and every later block as the left side ...
-    left = own.withColumn("_other", F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1)))).select(
+    left = own.withColumn("_other", F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1).cast("bigint")))).select(
         F.col("_id").alias("_lid"), F.col("_v").alias("_lv"), F.col("_b").alias("_lb"), F.col("_other").alias("_rb")
     )
     # ... and its own block and every earlier block as the right side.
-    right = own.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_b")))).select(
+    right = own.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_b")))).select(
         F.col("_id").alias("_rid"), F.col("_v").alias("_rv"), F.col("_other").alias("_lb"), F.col("_b").alias("_rb")
     )
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"left": [], "right": [], "distance": []})
+            return _empty_pairs(["left", "right", "distance"])
         a = stack_vectors(lpdf["_lv"].tolist())
         b = stack_vectors(rpdf["_rv"].tolist())
         a_ids = lpdf["_lid"].to_numpy(dtype=object)
@@ -267,7 +274,7 @@ def knn_join_partitioned(
     )
     q = q.mapInPandas(to_probes, q_schema)
     split_col = F.element_at(F.array(*[F.lit(int(s)) for s in splits]), F.col("_cell") + 1)
-    c = c.withColumn("_sub", F.pmod(F.xxhash64("neighbor"), split_col.cast("bigint")))
+    c = c.withColumn("_sub", F.pmod(F.xxhash64("neighbor"), split_col.cast("bigint")).cast("bigint"))
     pairs = (
         q.groupBy("_cell", "_sub")
         .cogroup(c.groupBy("_cell", "_sub"))
