@@ -36,13 +36,20 @@ def keep_latest_runs(
     return rows.join(runs, cond, "left_semi")
 
 
+def once_per_id(rows: DataFrame) -> DataFrame:
+    """Each ``kp_id`` once. Repeated deliveries are exact copies, so a distinct
+    over all columns keeps one of them; it aggregates on grouping keys only,
+    which Spark runs as a hash aggregate with a map-side combine."""
+    return rows.distinct()
+
+
 def current_keypoints(keypoints: DataFrame) -> DataFrame:
     """Each image's rows from its newest run, each ``kp_id`` once, all columns unchanged.
 
     Merging the same rows again changes nothing, and arrival order does not
     matter: a late older run never replaces a newer one.
     """
-    return keep_latest_runs(keypoints, latest_runs(keypoints)).dropDuplicates(["kp_id"])
+    return once_per_id(keep_latest_runs(keypoints, latest_runs(keypoints)))
 
 
 def valid_keypoints(keypoints: DataFrame) -> DataFrame:
@@ -50,19 +57,21 @@ def valid_keypoints(keypoints: DataFrame) -> DataFrame:
     return keypoints.filter(is_valid_keypoint())
 
 
-def clean_keypoints(keypoints: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current, valid keypoints, each ``kp_id`` once.
+def clean_keypoints(keypoints: DataFrame, columns: list[str] | None = None, once: bool = True) -> DataFrame:
+    """Current, valid keypoints, each ``kp_id`` once (unless ``once`` is false).
 
     The newest run is found over all rows of an image, valid or not. The row
     filter and the column projection run before the semi-join, so only the
-    needed columns of valid rows are shuffled.
+    needed columns of valid rows are shuffled. Callers that narrow the rows
+    further (such as word assignment) pass ``once=False`` and remove repeated
+    deliveries after narrowing, which shuffles far less.
     """
     cols = columns or list(keypoints.columns)
     for needed in ("kp_id", "image", "extracted_at"):
         if needed not in cols:
             cols = cols + [needed]
-    rows = valid_keypoints(keypoints).select(*cols)
-    return keep_latest_runs(rows, latest_runs(keypoints)).dropDuplicates(["kp_id"])
+    rows = keep_latest_runs(valid_keypoints(keypoints).select(*cols), latest_runs(keypoints))
+    return once_per_id(rows) if once else rows
 
 
 def flatten_descriptors(df: DataFrame, descriptor: str = "descriptor", out: str = "features") -> DataFrame:
@@ -75,8 +84,7 @@ def filter_keypoints(keypoints: DataFrame) -> DataFrame:
 
     Columns: kp_id, image, label (the path's parent folder), extracted_at, features.
     """
-    rows = valid_keypoints(keypoints).select("kp_id", "image", "extracted_at", "descriptor")
-    rows = rows.dropDuplicates(["kp_id"])
+    rows = once_per_id(valid_keypoints(keypoints).select("kp_id", "image", "extracted_at", "descriptor"))
     return flatten_descriptors(rows).select(
         "kp_id", "image", parent_folder("image").alias("label"), "extracted_at", "features"
     )
@@ -90,16 +98,10 @@ def validation_reasons(keypoints: DataFrame) -> DataFrame:
     low_energy, no_label (null or blank); null for a good record.
     """
     runs = latest_runs(keypoints)
-    per_id = keypoints.groupBy("kp_id").agg(
-        F.first("image").alias("image"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("extracted_at").alias("extracted_at"),
-        F.first("descriptor").alias("descriptor"),
-        F.first("energy").alias("energy"),
-        F.first("label").alias("label"),
-        F.first("x").alias("x"),
-        F.first("y").alias("y"),
-    )
+    # Repeated deliveries are exact copies: grouping on every column counts them
+    # with a hash aggregate on the keys alone.
+    cols = ["kp_id", "image", "label", "x", "y", "energy", "descriptor", "extracted_at"]
+    per_id = keypoints.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     joined = per_id.join(runs, per_id["image"] == runs["run_image"], "left")
     e = F.col("energy")
     reason = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelwords.functions.columns import is_valid_keypoint, trim_space
-from pixelwords.operators.keypoints import keep_latest_runs, latest_runs
+from pixelwords.operators.keypoints import keep_latest_runs, latest_runs, once_per_id
 from pixelwords.plans.common import Corpus
 from pixelwords.sources.manifests import manifest_time, parse_manifest
 
@@ -90,7 +90,7 @@ def keypoint_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = Corpus(spark, folder)
     kp = run.table("keypoints").select("kp_id", "image", "extracted_at", "energy", "descriptor")
     runs = kp.groupBy("image").agg(F.countDistinct("extracted_at").alias("runs"))
-    current = keep_latest_runs(kp, latest_runs(kp)).dropDuplicates(["kp_id"])
+    current = once_per_id(keep_latest_runs(kp, latest_runs(kp)))
     per = current.groupBy("image").agg(
         F.sum(is_valid_keypoint().cast("int")).alias("keypoints"),
         F.count(F.lit(1)).alias("current_rows"),

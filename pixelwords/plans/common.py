@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelwords.functions.columns import parent_folder, split_of
-from pixelwords.operators.keypoints import clean_keypoints
+from pixelwords.operators.keypoints import clean_keypoints, once_per_id
 from pixelwords.operators.vectors import image_vectors
 from pixelwords.operators.vocabulary import assign_words, centroid_matrix
 from pixelwords.operators.weighting import cf_iif
@@ -59,11 +59,15 @@ class Corpus:
         return clean_keypoints(self.table("keypoints"), cols)
 
     def assigned(self) -> DataFrame:
-        """``(kp_id, image, extracted_at, label, cluster, distance)`` per current valid keypoint."""
-        kp = self.keypoints()
-        words = assign_words(kp, self.vocabulary)
-        return words.select(
-            "kp_id", "image", "extracted_at", parent_folder("image").alias("label"), "cluster", "distance"
+        """``(kp_id, image, extracted_at, label, cluster, distance)`` per current valid keypoint.
+
+        Words are assigned before repeated deliveries are removed, so the
+        de-duplication shuffles narrow rows instead of descriptors.
+        """
+        kp = clean_keypoints(self.table("keypoints"), ["kp_id", "image", "extracted_at", "descriptor"], once=False)
+        words = assign_words(kp, self.vocabulary).select("kp_id", "image", "extracted_at", "cluster", "distance")
+        return once_per_id(words).withColumn("label", parent_folder("image")).select(
+            "kp_id", "image", "extracted_at", "label", "cluster", "distance"
         )
 
     def weights(self) -> DataFrame:

@@ -56,7 +56,8 @@ def retrieval_precision_at_k(spark: SparkSession, folder: str, k: int = 5) -> Da
 
 def clean_requests(requests: DataFrame) -> DataFrame:
     """Each request_id once, image trimmed (case kept), a missing k set to the default."""
-    return requests.dropDuplicates(["request_id"]).select(
+    # Retries repeat a request exactly, so a distinct over the row keeps one.
+    return requests.distinct().select(
         "request_id",
         trim_space("image").alias("image"),
         F.coalesce(F.col("k"), F.lit(DEFAULT_K)).cast("int").alias("k"),
