@@ -365,3 +365,85 @@ m AS (SELECT k, avg(f1) AS mean_f1 FROM f GROUP BY k)
 SELECT k, mean_f1, row_number() OVER (ORDER BY round(mean_f1, 12) DESC, k) = 1 AS chosen FROM m
 """
 )
+
+
+def _vote_sql(k: int) -> str:
+    """Reference SQL tail: a k-nearest-train vote over the CTE ``scaled`` (image, split, label, features)."""
+    return f""", pairs AS (
+  SELECT q.image, c.image AS neighbor, c.label AS neighbor_label,
+         list_sum(list_transform(range(1, len(q.features) + 1),
+                                 lambda i: (q.features[i] - c.features[i]) ^ 2)) AS distance
+  FROM scaled q JOIN scaled c ON c.split = 'train'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY image ORDER BY distance, neighbor) AS rank FROM pairs
+), sizes AS (
+  SELECT label AS prediction, count(*) AS size FROM scaled WHERE split = 'train' GROUP BY label
+), votes AS (
+  SELECT image, neighbor_label AS prediction, count(*) AS votes FROM ranked WHERE rank <= {k} GROUP BY ALL
+), won AS (
+  SELECT image, prediction FROM (
+    SELECT v.image, v.prediction,
+           row_number() OVER (PARTITION BY v.image ORDER BY v.votes DESC, coalesce(s.size, 0) DESC, v.prediction) AS r
+    FROM votes v LEFT JOIN sizes s ON s.prediction = v.prediction) WHERE r = 1
+)
+SELECT s.image, s.split, s.label, w.prediction FROM scaled s LEFT JOIN won w ON w.image = s.image
+"""
+
+
+_L1_SCALED_SQL = """, normed AS (
+  SELECT *, list_sum(list_transform(features, lambda v: abs(v))) AS l1 FROM vectors
+), scaled AS (
+  SELECT image, split, label,
+         CASE WHEN l1 > 0 THEN list_transform(features, lambda v: v / l1) ELSE features END AS features
+  FROM normed
+)
+"""
+
+_STANDARD_SCALED_SQL = """, entries AS (
+  SELECT image, split, generate_subscripts(features, 1) AS pos, unnest(features) AS v FROM vectors
+), st AS (
+  SELECT pos, avg(v) AS mean, stddev_samp(v) AS sd FROM entries WHERE split = 'train' GROUP BY pos
+), z AS (
+  SELECT e.image, e.pos, CASE WHEN st.sd > 0 THEN (e.v - st.mean) / st.sd ELSE 0.0 END AS z
+  FROM entries e JOIN st USING (pos)
+), scaled AS (
+  SELECT v.image, v.split, v.label, list(z.z ORDER BY z.pos) AS features
+  FROM z JOIN vectors v USING (image) GROUP BY v.image, v.split, v.label
+)
+"""
+
+#: Reference SQL: vectors divided by their L1 norm.
+L1_NORMALIZE_SQL = IMAGE_VECTORS_SQL + _L1_SCALED_SQL + "SELECT image, label, features FROM scaled"
+
+#: Reference SQL: entries standardised with train means and sample deviations.
+STANDARDIZE_SQL = IMAGE_VECTORS_SQL + _STANDARD_SCALED_SQL + "SELECT image, split, features FROM scaled"
+
+#: Reference SQL: 2-nearest-neighbour vote on L1-normalised vectors.
+CLASSIFY_L1_SQL = IMAGE_VECTORS_SQL + _L1_SCALED_SQL + _vote_sql(2)
+
+#: Reference SQL: 2-nearest-neighbour vote on standardised vectors.
+CLASSIFY_STANDARDIZED_SQL = IMAGE_VECTORS_SQL + _STANDARD_SCALED_SQL + _vote_sql(2)
+
+#: Reference SQL: test accuracy of the k-nearest-train vote for k = 1..10.
+K_SWEEP_SQL = (
+    IMAGE_VECTORS_SQL
+    + """, pairs AS (
+  SELECT q.image, q.label, c.image AS neighbor, c.label AS neighbor_label,
+         list_sum(list_transform(range(1, len(q.features) + 1),
+                                 lambda i: (q.features[i] - c.features[i]) ^ 2)) AS distance
+  FROM vectors q JOIN vectors c ON c.split = 'train' WHERE q.split = 'test'
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY image ORDER BY distance, neighbor) AS rank FROM pairs
+), ks AS (SELECT unnest(range(1, 11)) AS k),
+sizes AS (SELECT label AS prediction, count(*) AS size FROM vectors WHERE split = 'train' GROUP BY label),
+votes AS (SELECT ks.k, r.image, r.neighbor_label AS prediction, count(*) AS votes
+          FROM ranked r JOIN ks ON r.rank <= ks.k GROUP BY ALL),
+won AS (SELECT k, image, prediction FROM (
+  SELECT v.k, v.image, v.prediction, row_number() OVER (
+    PARTITION BY v.k, v.image ORDER BY v.votes DESC, coalesce(s.size, 0) DESC, v.prediction) AS r
+  FROM votes v LEFT JOIN sizes s ON s.prediction = v.prediction) WHERE r = 1),
+tests AS (SELECT ks.k, v.image, v.label FROM vectors v CROSS JOIN ks WHERE v.split = 'test')
+SELECT t.k, avg(CASE WHEN t.label = w.prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM tests t LEFT JOIN won w ON w.k = t.k AND w.image = t.image GROUP BY t.k
+"""
+)

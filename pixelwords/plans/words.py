@@ -390,3 +390,44 @@ SELECT image, any_value(folder) AS folder, list_sort(list_distinct(list(label) F
        count(*) FILTER (WHERE label IS NOT NULL AND label <> folder) AS conflict_rows
 FROM k GROUP BY image HAVING count(*) FILTER (WHERE label IS NOT NULL AND label <> folder) > 0
 """
+
+_TRAIN_STATS_SQL = """, tw AS (
+  SELECT *, CASE WHEN ('0x' || substr(md5('1234:' || image), 1, 8))::BIGINT % 100 < 70
+                 THEN 'train' ELSE 'test' END AS split FROM words
+), tcounts AS (
+  SELECT cluster, image, count(*) AS n FROM tw WHERE split = 'train' GROUP BY ALL
+), tstats AS (
+  SELECT cluster, count(*) AS imgs, sum(n) AS kps FROM tcounts GROUP BY cluster
+), tn AS (SELECT count(DISTINCT image) AS n_images FROM tcounts),
+allcounts AS (SELECT cluster, image, split, count(*) AS n FROM tw GROUP BY ALL),
+frozen AS (
+  SELECT a.cluster, a.image, a.split, a.n AS kpsCount, a.n / s.kps AS cf,
+         coalesce(a.n / s.kps * (ln(t.n_images / s.imgs) + 3), 0.0) AS cfIif
+  FROM allcounts a LEFT JOIN tstats s USING (cluster) CROSS JOIN tn t
+)
+"""
+
+#: Reference SQL: weights of every image under statistics fitted on train images.
+CF_IIF_TRAIN_ONLY_SQL = IMAGE_VECTORS_SQL + _TRAIN_STATS_SQL + "SELECT * FROM frozen"
+
+#: Reference SQL: test images classified under frozen train statistics.
+CLASSIFY_NEW_IMAGES_SQL = (
+    IMAGE_VECTORS_SQL
+    + _TRAIN_STATS_SQL
+    + """, fmap AS (
+  SELECT image, any_value(split) AS split, map_from_entries(list(struct_pack(k := cluster, v := cfIif))) AS m
+  FROM frozen GROUP BY image
+), fv AS (
+  SELECT image, split, string_split(image, '/')[-2] AS label,
+         list_transform(range(0, (SELECT max(cluster) + 1 FROM centroids)),
+                        lambda i: coalesce(m[i], 0.0)::DOUBLE) AS features FROM fmap
+), pairs AS (
+  SELECT q.image, q.label, c.label AS prediction, c.image AS neighbor,
+         list_sum(list_transform(range(1, len(q.features) + 1),
+                                 lambda i: (q.features[i] - c.features[i]) ^ 2)) AS distance
+  FROM fv q JOIN fv c ON c.split = 'train' WHERE q.split = 'test'
+)
+SELECT image, label, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY image ORDER BY distance, neighbor) AS r FROM pairs) WHERE r = 1
+"""
+)

@@ -70,3 +70,26 @@ def test_tree_classifier_agrees_with_exact(spark, scale):
     run = c.Corpus(spark, folder)
     exact = {r.image: r.prediction for r in c._predictions(run, run.vectors(), 2).collect() if r.split == "test"}
     assert sum(tree[i] == exact[i] for i in exact) >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name,key",
+    [
+        ("l1_normalize_vectors", ["image"]),
+        ("standardize_vectors", ["image"]),
+        ("classify_l1_knn", ["image"]),
+        ("classify_standardized_knn", ["image"]),
+        ("knn_k_sweep", ["k"]),
+    ],
+)
+def test_scaled_and_voting_jobs(spark, scale, name, key):
+    sql = {
+        "l1_normalize_vectors": c.L1_NORMALIZE_SQL,
+        "standardize_vectors": c.STANDARDIZE_SQL,
+        "classify_l1_knn": c.CLASSIFY_L1_SQL,
+        "classify_standardized_knn": c.CLASSIFY_STANDARDIZED_SQL,
+        "knn_k_sweep": c.K_SWEEP_SQL,
+    }[name]
+    folder = data_dir(scale)
+    assert_same_rows(getattr(c, name)(spark, folder), sql, folder, key)

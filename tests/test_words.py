@@ -92,3 +92,10 @@ def test_quantise_laws(spark, sampled):
         for c, m in members.items():
             if m:
                 assert np.allclose(np.mean(m, axis=0), cents[c], rtol=1e-4, atol=1e-3)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frozen_statistics(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(w.cf_iif_train_only(spark, folder), w.CF_IIF_TRAIN_ONLY_SQL, folder, ["cluster", "image"])
+    assert_same_rows(w.classify_new_images(spark, folder), w.CLASSIFY_NEW_IMAGES_SQL, folder, ["image"])
