@@ -101,6 +101,13 @@ def _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self,
     return queries.select(*q_cols), corpus.select(*c_cols), groups
 
 
+def _row_counts(q: DataFrame, c: DataFrame) -> tuple[int, int]:
+    """Row counts of both sides in one job, to size the blocks."""
+    both = q.select(F.lit(0).alias("_side")).unionByName(c.select(F.lit(1).alias("_side")))
+    got = {r["_side"]: r["n"] for r in both.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return int(got.get(0, 0)), int(got.get(1, 0))
+
+
 def knn_join(
     queries: DataFrame,
     corpus: DataFrame,
@@ -128,8 +135,9 @@ def knn_join(
     carry_fields = [T.StructField(c, corpus.schema[c].dataType, True) for c in carry]
     schema = _pair_schema(carry_fields)
     q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col)
-    q_blocks = max(1, math.ceil(q.count() / block_rows))
-    c_blocks = max(1, math.ceil(c.count() / block_rows))
+    n_q, n_c = _row_counts(q, c)
+    q_blocks = max(1, math.ceil(n_q / block_rows))
+    c_blocks = max(1, math.ceil(n_c / block_rows))
     # Both sides must group on keys of the same type, or equal keys hash apart.
     q = q.withColumn("_qb", F.pmod(F.xxhash64("query"), F.lit(q_blocks)).cast("bigint")).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(c_blocks - 1).cast("bigint")))

@@ -37,10 +37,9 @@ def vocabulary_size(keypoints: DataFrame, ratio: float = 1.0 / KEYPOINTS_PER_WOR
 
 def centroid_matrix(centroids: DataFrame, cluster: str = "cluster", centroid: str = "centroid") -> np.ndarray:
     """The vocabulary as a dense matrix indexed by cluster id, after a size check."""
-    n = centroids.count()
-    if n > MAX_WORDS:
-        raise ValueError(f"vocabulary of {n} words exceeds {MAX_WORDS}; assign with a partitioned join instead")
-    rows = centroids.select(cluster, centroid).collect()
+    rows = centroids.select(cluster, centroid).limit(MAX_WORDS + 1).collect()
+    if len(rows) > MAX_WORDS:
+        raise ValueError(f"vocabulary exceeds {MAX_WORDS} words; assign with a partitioned join instead")
     if not rows:
         raise ValueError("the vocabulary is empty")
     ids = np.array([r[0] for r in rows], dtype=np.int64)

@@ -59,7 +59,16 @@ def cf_iif(assigned: DataFrame, corpus_size: int | None = None, offset: float =
     Columns: cluster, image, label, imgsInCluster, kpsInCluster, kpsCount, iif, cf, cfIif.
     ``corpus_size`` defaults to the number of images with keypoints.
     """
-    counts = word_counts(assigned)
+    return weights_from_counts(word_counts(assigned), corpus_size, offset)
+
+
+def weights_from_counts(counts: DataFrame, corpus_size: int | None = None, offset: float = IIF_OFFSET) -> DataFrame:
+    """The weight table from the word counts of :func:`word_counts`.
+
+    Pass saved counts when the keypoints behind them are expensive: the image
+    count N is a scalar subquery over ``counts`` and would otherwise repeat
+    the whole keypoint pass.
+    """
     n = F.lit(corpus_size) if corpus_size is not None else image_count(counts)
     stats = iif(word_stats(counts), n, offset)
     # One row per word: bounded by the vocabulary size, so it is broadcast.
@@ -109,9 +118,12 @@ def apply_word_stats(assigned: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def cluster_usage(assigned: DataFrame, centroids: DataFrame, offset: float = IIF_OFFSET) -> DataFrame:
-    """Per word of the vocabulary, used or not: images, keypoints, iif (null if unused), share."""
-    counts = word_counts(assigned)
+def cluster_usage(counts: DataFrame, centroids: DataFrame, offset: float = IIF_OFFSET) -> DataFrame:
+    """Per word of the vocabulary, used or not: images, keypoints, iif (null if unused), share.
+
+    ``counts`` are the word counts of :func:`word_counts` (ideally saved, since
+    the image count and the keypoint total are scalar subqueries over them).
+    """
     stats = word_stats(counts)
     n = image_count(counts)
     total = counts.select(F.sum("kpsCount")).scalar()

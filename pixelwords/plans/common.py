@@ -17,7 +17,7 @@ from pixelwords.functions.columns import parent_folder, split_of
 from pixelwords.operators.keypoints import clean_keypoints, once_per_id
 from pixelwords.operators.vectors import image_vectors
 from pixelwords.operators.vocabulary import assign_words, centroid_matrix
-from pixelwords.operators.weighting import cf_iif
+from pixelwords.operators.weighting import weights_from_counts, word_counts
 from pixelwords.session import new_run_dir
 from pixelwords.sources.tables import read_table, save_stage
 
@@ -70,8 +70,15 @@ class Corpus:
             "kp_id", "image", "extracted_at", "label", "cluster", "distance"
         )
 
+    def counts(self) -> DataFrame:
+        """Word counts per (cluster, image), saved once per run: later steps and their
+        scalar subqueries start from this small table instead of the keypoints."""
+        if "counts" not in self._cache:
+            self._cache["counts"] = self.save(word_counts(self.assigned()), "word_counts")
+        return self._cache["counts"]
+
     def weights(self) -> DataFrame:
-        return cf_iif(self.assigned())
+        return weights_from_counts(self.counts())
 
     def vectors(self, saved: bool = True) -> DataFrame:
         """``(image, label, split, features)``: the image dictionary, saved once per run."""

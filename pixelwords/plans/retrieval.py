@@ -104,9 +104,8 @@ def retrieve_similar_images(spark: SparkSession, folder: str) -> DataFrame:
 def top_requested_images(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The five most requested query images per UTC day, ties to the smaller path."""
     requests = clean_requests(Corpus(spark, folder).table("search_requests"))
-    per = requests.groupBy(utc_date("requested_at").alias("day"), "image").agg(
-        F.countDistinct("request_id").alias("requests")
-    )
+    # Requests are distinct after cleaning, so a plain count is a distinct count.
+    per = requests.groupBy(utc_date("requested_at").alias("day"), "image").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("image"))
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
     return ranked.select("day", "rank", "image", "requests")

@@ -48,7 +48,7 @@ def export_dictionary_wide(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per word, used or not: images and keypoints using it, its iif and its share of keypoints."""
     run = Corpus(spark, folder)
-    return cluster_usage(run.assigned(), run.table("centroids"))
+    return cluster_usage(run.counts(), run.table("centroids"))
 
 
 def vocabulary_inertia(spark: SparkSession, folder: str) -> DataFrame:
