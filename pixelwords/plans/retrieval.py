@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelwords.functions.columns import trim_space, utc_date
-from pixelwords.operators.graph import connected_groups
-from pixelwords.operators.neighbors import knn_join, pairs_within_radius
+from pixelwords.operators import duplicates as dup
+from pixelwords.operators.neighbors import knn_join
 from pixelwords.plans.common import IMAGE_VECTORS_SQL, Corpus
 
 #: Default number of results of a search request without k.
@@ -111,47 +111,18 @@ def top_requested_images(spark: SparkSession, folder: str, top: int = 5) -> Data
     return ranked.select("day", "rank", "image", "requests")
 
 
-def _unit_vectors(run: Corpus) -> DataFrame:
-    """Vectors scaled to unit length: cosine similarity s becomes squared distance 2 - 2s."""
-    vec = run.vectors()
-    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v * v))
-    staged = vec.withColumn("_norm", norm).filter(F.col("_norm") > 0)
-    return staged.withColumn("features", F.transform("features", lambda v: v / F.col("_norm"))).drop("_norm")
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str, cosine: float = NEAR_DUPLICATE_COSINE) -> DataFrame:
     """Connected groups of images whose vectors have cosine similarity of at least 0.95."""
     run = Corpus(spark, folder, "near_duplicates")
-    links = pairs_within_radius(_unit_vectors(run), 2.0 - 2.0 * cosine, forest=True)
-    groups = connected_groups(links.select(F.col("left").alias("a"), F.col("right").alias("b")), run.run_dir)
-    return groups.select(F.col("node").alias("image"), F.col("group").alias("grp"), "size")
+    return dup.near_duplicate_groups(run.vectors(), cosine)
 
 
 def approx_near_duplicate_pairs(
     spark: SparkSession, folder: str, cosine: float = NEAR_DUPLICATE_COSINE, tables: int = 12, bucket: float = 0.5
 ) -> DataFrame:
-    """Most pairs of near-duplicate images, found by locality-sensitive hashing instead of all pairs.
-
-    Unit vectors are hashed by random projections into buckets of width
-    ``bucket``; only images sharing a bucket in one of ``tables`` hash tables
-    are compared, and every returned pair has its exact cosine checked.
-    """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
+    """Most pairs of near-duplicate images, found by locality-sensitive hashing instead of all pairs."""
     run = Corpus(spark, folder, "lsh")
-    unit = _unit_vectors(run).select("image", array_to_vector("features").alias("v"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket, numHashTables=tables, seed=1234)
-    model = lsh.fit(unit)
-    radius = (2.0 - 2.0 * cosine) ** 0.5
-    pairs = model.approxSimilarityJoin(unit, unit, radius, distCol="d")
-    pairs = pairs.select(
-        F.col("datasetA.image").alias("image_a"), F.col("datasetB.image").alias("image_b"), "d"
-    ).filter(F.col("image_a") < F.col("image_b"))
-    cos = 1.0 - F.col("d") * F.col("d") / 2.0
-    return pairs.select("image_a", "image_b", cos.alias("cosine")).filter(F.col("cosine") >= cosine).dropDuplicates(
-        ["image_a", "image_b"]
-    )
+    return dup.approx_near_duplicate_pairs(run.vectors(), cosine, tables=tables, bucket=bucket)
 
 
 _ALL_PAIRS_SQL = """, pairs AS (

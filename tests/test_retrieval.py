@@ -63,3 +63,36 @@ def test_connected_groups_long_chain(spark):
     got = {x.node: (x.group, x.size) for x in connected_groups(df).collect()}
     assert got == _components(edges)
     assert not list(itertools.islice((n for n in got if got[n][0] != min(got[n][0], n)), 1))
+
+
+def test_near_duplicates_on_made_up_vectors(spark):
+    import numpy as np
+
+    from pixelwords.operators import duplicates as dup
+
+    rng = np.random.default_rng(11)
+    base = rng.random((12, 16))
+    rows = []
+    for i, v in enumerate(base):
+        rows.append((f"img{i:02d}a", [float(x) for x in v]))
+        if i % 3 == 0:
+            # Made-up near copies: small noise on a third of the images, chained for one of them.
+            rows.append((f"img{i:02d}b", [float(x) for x in v + rng.normal(0, 0.01, 16)]))
+            rows.append((f"img{i:02d}c", [float(x) for x in v * 2.0]))
+    rows.append(("zero", [0.0] * 16))
+    df = spark.createDataFrame(rows, "image string, features array<double>")
+    vec = {a: np.array(v) for a, v in rows if any(v)}
+    cos = {
+        (a, b): float(vec[a] @ vec[b] / np.linalg.norm(vec[a]) / np.linalg.norm(vec[b]))
+        for a in vec
+        for b in vec
+        if a < b
+    }
+    pairs = [(a, b) for (a, b), s in cos.items() if s >= 0.95]
+    want = _components(pairs)
+    got = {r.image: (r.grp, r.size) for r in dup.near_duplicate_groups(df, 0.95).collect()}
+    assert got == want and got
+    approx = {(r.image_a, r.image_b): r.cosine for r in dup.approx_near_duplicate_pairs(df, 0.95).collect()}
+    assert set(approx) <= set(pairs)
+    assert len(approx) >= 0.9 * len(pairs)
+    assert all(abs(approx[p] - cos[p]) < 1e-9 for p in approx)
