@@ -33,6 +33,10 @@ BLOCK_ROWS = 2048
 #: Most pivots that are shipped to every task by the partitioned search.
 MAX_PIVOTS = 1 << 14
 
+#: Largest corpus (rows x dimensions x 8 bytes) that exact search broadcasts
+#: instead of joining block by block.
+BROADCAST_BYTES = 32 << 20
+
 
 def _pair_schema(carry: list[T.StructField]) -> T.StructType:
     return T.StructType(
@@ -79,6 +83,43 @@ def _local_top_k(k: int, groups: bool, carry: list[str], schema: T.StructType, p
     return run
 
 
+def _broadcast_top_k(
+    q: DataFrame, c: DataFrame, k: int, groups: bool, carry: list[str], schema: T.StructType, per_query_k: bool
+) -> DataFrame:
+    """Exact top k against a corpus small enough to broadcast; queries stay where they are."""
+    rows = c.collect()
+    corpus = {
+        "vectors": stack_vectors([r["_cv"] for r in rows]),
+        "ids": np.array([r["neighbor"] for r in rows], dtype=object),
+        "groups": np.array([r["_cg"] for r in rows], dtype=object) if groups else None,
+        "carry": {name: np.array([r[name] for r in rows], dtype=object) for name in carry},
+    }
+    shared = q.sparkSession.sparkContext.broadcast(corpus)
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        data = shared.value
+        for left in batches:
+            if left.empty:
+                continue
+            qv = stack_vectors(left["_qv"].tolist())
+            q_ids = left["query"].to_numpy(dtype=object)
+            ks = left["_k"].to_numpy(dtype=np.int64) if per_query_k else k
+            qg = left["_qg"].to_numpy(dtype=object) if groups else None
+            qi, ci, dist = block_top_k(qv, q_ids, data["vectors"], data["ids"], ks, qg, data["groups"])
+            rank = np.ones(len(qi), dtype=np.int32)
+            if len(qi):
+                starts = np.r_[True, qi[1:] != qi[:-1]]
+                group_start = np.maximum.accumulate(np.where(starts, np.arange(len(qi)), 0))
+                rank = (np.arange(len(qi)) - group_start + 1).astype(np.int32)
+            out = {"query": q_ids[qi], "rank": rank, "neighbor": data["ids"][ci], "distance": dist}
+            for name in carry:
+                out[name] = data["carry"][name][ci]
+            yield pd.DataFrame(out, columns=names)
+
+    return q.mapInPandas(run, schema)
+
+
 def _rerank(pairs: DataFrame, k: int) -> DataFrame:
     """Keep the k best candidates of every query, ordered by distance and then neighbour id.
 
@@ -121,6 +162,7 @@ def knn_join(
     query_group: str | None = None,
     corpus_group: str | None = None,
     k_col: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Exact k nearest corpus rows of every query row.
 
@@ -130,12 +172,21 @@ def knn_join(
     the query's group (such as its own cross-validation fold). ``k_col`` gives
     each query its own k (at most ``k``). ``carry`` names corpus columns to copy
     to the output, such as the neighbour's class.
+
+    A corpus of at most ``broadcast_bytes`` of vectors (counted before it is
+    read) is broadcast to the tasks that hold the queries, so the queries
+    are not shuffled; a larger one is joined block by block.
     """
     carry = carry or []
     carry_fields = [T.StructField(c, corpus.schema[c].dataType, True) for c in carry]
     schema = _pair_schema(carry_fields)
     q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col)
     n_q, n_c = _row_counts(q, c)
+    if n_c == 0 or n_q == 0:
+        return queries.sparkSession.createDataFrame([], schema)
+    dim = len(c.select("_cv").first()[0] or [])
+    if n_c * max(dim, 1) * 8 <= broadcast_bytes:
+        return _broadcast_top_k(q, c, k, groups, carry, schema, k_col is not None)
     q_blocks = max(1, math.ceil(n_q / block_rows))
     c_blocks = max(1, math.ceil(n_c / block_rows))
     # Both sides must group on keys of the same type, or equal keys hash apart.

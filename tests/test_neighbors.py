@@ -28,25 +28,27 @@ def _brute(queries, corpus, k, exclude_self=False, same_group=False):
     return out
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_blocked_exact_search(spark, adaptive):
+@pytest.mark.parametrize("adaptive,broadcast_bytes", [("true", 0), ("false", 0), ("true", 1 << 20)])
+def test_blocked_exact_search(spark, adaptive, broadcast_bytes):
     spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     try:
         rng = np.random.default_rng(3)
         qdf, qrows = _table(spark, rng, 23, 5, "q", dup=3)
         cdf, crows = _table(spark, rng, 31, 5, "c", dup=4)
-        got = knn_join(qdf, cdf, 4, block_rows=6).collect()
+        got = knn_join(qdf, cdf, 4, block_rows=6, broadcast_bytes=broadcast_bytes).collect()
         by = {}
         for r in sorted(got, key=lambda r: (r.query, r.rank)):
             by.setdefault(r.query, []).append(r.neighbor)
         assert by == _brute(qrows, crows, 4)
         both, rows = _table(spark, rng, 19, 4, "x", dup=5)
-        got = knn_join(both, both, 3, exclude_self=True, block_rows=5).collect()
+        got = knn_join(both, both, 3, exclude_self=True, block_rows=5, broadcast_bytes=broadcast_bytes).collect()
         by = {}
         for r in sorted(got, key=lambda r: (r.query, r.rank)):
             by.setdefault(r.query, []).append(r.neighbor)
         assert by == _brute(rows, rows, 3, exclude_self=True)
-        got = knn_join(both, both, 3, query_group="grp", corpus_group="grp", block_rows=4).collect()
+        got = knn_join(
+            both, both, 3, query_group="grp", corpus_group="grp", block_rows=4, broadcast_bytes=broadcast_bytes
+        ).collect()
         by = {}
         for r in sorted(got, key=lambda r: (r.query, r.rank)):
             by.setdefault(r.query, []).append(r.neighbor)

@@ -99,3 +99,23 @@ def test_frozen_statistics(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(w.cf_iif_train_only(spark, folder), w.CF_IIF_TRAIN_ONLY_SQL, folder, ["cluster", "image"])
     assert_same_rows(w.classify_new_images(spark, folder), w.CLASSIFY_NEW_IMAGES_SQL, folder, ["image"])
+
+
+def test_descriptor_quantiles_within_rank_bound(spark):
+    import math
+
+    import numpy as np
+
+    from pixelwords.plans.common import Corpus
+
+    folder = data_dir("sf0.01")
+    desc = np.array([r.descriptor for r in Corpus(spark, folder).keypoints().collect()], dtype=int)
+    n = len(desc)
+    got = {r.dimension: (r.p50, r.p90) for r in w.approx_descriptor_quantiles(spark, folder).collect()}
+    assert set(got) == set(range(128))
+    for dim in range(128):
+        col = np.sort(desc[:, dim])
+        for q, value in zip((0.5, 0.9), got[dim]):
+            target = math.ceil(q * n)
+            positions = np.flatnonzero(col == value) + 1
+            assert len(positions) and np.min(np.abs(positions - target)) <= 0.01 * n
