@@ -93,3 +93,31 @@ def test_scaled_and_voting_jobs(spark, scale, name, key):
     }[name]
     folder = data_dir(scale)
     assert_same_rows(getattr(c, name)(spark, folder), sql, folder, key)
+
+
+def test_pca_projection_against_numpy(spark):
+    import numpy as np
+
+    folder = data_dir("sf0.01")
+    rows = c.pca_project(spark, folder).collect()
+    run = c.Corpus(spark, folder)
+    vec = {r.image: (r.split, np.array(r.features)) for r in run.vectors().collect()}
+    train = np.array([v for s, v in vec.values() if s == "train"])
+    cov = np.cov(train, rowvar=False)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    k = min(50, train.shape[1])
+    comps = vecs[:, order[:k]]
+    got = {r.image: np.array(r.features) for r in rows}
+    assert set(got) == set(vec)
+    projected = {img: v @ comps for img, (s, v) in vec.items()}
+    # Components whose eigenvalue is repeated or zero have no unique direction; compare the rest.
+    distinct = [
+        j for j in range(k)
+        if vals[order[j]] > 1e-9 and all(abs(vals[order[j]] - vals[order[i]]) > 1e-9 for i in range(k) if i != j)
+    ]
+    for j in distinct:
+        a = np.array([got[i][j] for i in sorted(got)])
+        b = np.array([projected[i][j] for i in sorted(got)])
+        sign = 1.0 if np.dot(a, b) >= 0 else -1.0
+        assert np.allclose(a, sign * b, rtol=1e-6, atol=1e-6)
