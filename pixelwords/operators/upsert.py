@@ -1,10 +1,12 @@
 """Keep a current keypoint table up to date with newly extracted runs.
 
-The table is a Parquet dataset partitioned by ``version``. A merge reads the
-newest version, combines it with the incoming rows, keeps each image's newest
-run (each ``kp_id`` once) and writes the result as the next version. Writing a
-version overwrites only that partition, so a merge that stopped half way is
-simply run again, and readers keep using the previous complete version.
+The table is a Parquet dataset partitioned by ``bucket``, a hash of the image
+path. A merge reads only the buckets that the incoming images fall into
+(partition pruning), combines them with the incoming rows, keeps each image's
+newest run (each ``kp_id`` once) and overwrites just those buckets. The merge
+is idempotent: running it again, or replaying it after a stop, gives the same
+table, and a late older run never replaces a newer one. Buckets that no
+incoming image touches are neither read nor written.
 """
 
 from __future__ import annotations
@@ -14,33 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelwords.operators.keypoints import current_keypoints
+from pixelwords.session import work_root
 
+#: Buckets of the current keypoint table; a merge rewrites only the buckets it touches.
+BUCKETS = 64
 
-def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The newest complete version of the table and its number (0 when there is none)."""
+
+def image_bucket(buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("image"), F.lit(buckets)).cast("int")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current table without its bucket column, or None before the first merge."""
+    try:
+        return spark.read.parquet(path).drop("bucket")
+    except AnalysisException:
+        return None
+
+
+def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``incoming`` keypoint rows into the table at ``path`` and return the whole current table."""
+    staged = incoming.withColumn("bucket", image_bucket(buckets))
     try:
         table = spark.read.parquet(path)
+        # The touched buckets are at most ``buckets`` values: a bounded filter list.
+        touched = [r[0] for r in staged.select("bucket").distinct().collect()]
+        rows = table.filter(F.col("bucket").isin(touched)).unionByName(staged.select(*table.columns))
     except AnalysisException:
-        return None, 0
-    version = table.select(F.max("version")).first()[0]
-    if version is None:
-        return None, 0
-    return table.filter(F.col("version") == version).drop("version"), int(version)
-
-
-def merge_latest(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` keypoint rows into the table at ``path`` and return the new version.
-
-    Arrival order does not matter: a late older run never replaces a newer one,
-    and merging rows that are already in the table changes nothing.
-    """
-    current, version = latest_version(spark, path)
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = current_keypoints(rows).withColumn("version", F.lit(version + 1))
+        rows = staged
+    merged = current_keypoints(rows.drop("bucket")).withColumn("bucket", image_bucket(buckets))
+    # The merge reads the buckets it is about to replace: materialise it first.
+    work_root(spark)
+    merged = merged.checkpoint()
+    # Rebalancing by bucket lets adaptive execution split a bucket that holds a
+    # very large image into several write tasks instead of one.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
+        .partitionBy("bucket")
         .parquet(path)
     )
-    return spark.read.parquet(path).filter(F.col("version") == version + 1).drop("version")
+    return read_current(spark, path)

@@ -138,8 +138,8 @@ def filter_keypoints(spark: SparkSession, folder: str) -> DataFrame:
 def latest_extraction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the keypoint log into an empty current table: each image's newest run, each kp_id once.
 
-    The merge is written as a new version of the current table, so a stopped
-    run leaves the previous version intact and merging again changes nothing.
+    The merge rewrites only the image buckets it touches and is idempotent, so
+    a stopped merge is simply run again and merging again changes nothing.
     """
     from pixelwords.operators.upsert import merge_latest
 
