@@ -7,9 +7,11 @@ images (a train image may be its own neighbour, as in an in-sample score).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixelwords.functions.columns import seeded_hash, split_of
+
 from pixelwords.operators import evaluation as ev
 from pixelwords.operators.neighbors import knn_join, knn_join_partitioned, vote
 from pixelwords.operators.vectors import (
@@ -95,8 +97,6 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every image with keypoints, its class and its split; the split depends on the path alone."""
     run = Corpus(spark, folder)
     images = run.assigned().select("image", "label").distinct()
-    from pixelwords.functions.columns import split_of
-
     return images.withColumn("split", split_of("image"))
 
 
@@ -190,8 +190,6 @@ def knn_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
         F.count(F.lit(1)).alias("votes")
     )
     votes = votes.join(F.broadcast(sizes.withColumnRenamed("label", "prediction")), "prediction", "left")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("k", "query").orderBy(
         F.col("votes").desc(), F.coalesce(F.col("size"), F.lit(0)).desc(), F.col("prediction")
     )
@@ -214,8 +212,6 @@ def cross_validate_knn(
     list (most votes, ties to the smaller class name). The chosen k is refitted
     on all train images and its test predictions are saved.
     """
-    from pixelwords.functions.columns import seeded_hash
-
     run = Corpus(spark, folder, "cross_validation")
     vectors = run.vectors()
     train = vectors.filter(F.col("split") == "train").withColumn(
@@ -229,8 +225,6 @@ def cross_validate_knn(
     votes = per_k.groupBy("k", "query", F.col("neighbor_label").alias("prediction")).agg(
         F.count(F.lit(1)).alias("votes")
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("k", "query").orderBy(F.col("votes").desc(), F.col("prediction"))
     won = votes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     truth = train.select(F.col("image").alias("query"), "label", "fold").withColumn("k", F.explode(k_values))

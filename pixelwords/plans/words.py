@@ -236,9 +236,8 @@ def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_ite
         scale = 1_000_000
         keep = int(scale * sample_rows / n)
         fit_rows = kp.filter(F.pmod(seeded_hash(str(seed), F.col("kp_id").cast("string")), F.lit(scale)) < keep)
-    vocab = save_vocabulary(fit_vocabulary(fit_rows, k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
+    save_vocabulary(fit_vocabulary(fit_rows, k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
     words = centroid_matrix(load_vocabulary(run.spark, f"{run.run_dir}/vocabulary"))
-    del vocab
     assigned = assign_words(kp, words, features="features", distance=None)
     out = assigned.select("kp_id", "image", parent_folder("image").alias("label"), "cluster")
     return run.save(out, "clustered_keypoints")
