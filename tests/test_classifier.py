@@ -38,3 +38,29 @@ def test_label_validation(spark):
         validate_labels(spark.createDataFrame([(1, 0.5)], "id int, label double"))
     with pytest.raises(ValueError):
         validate_labels(spark.createDataFrame([], "id int, label string"))
+
+
+def test_whole_chain_as_one_pipeline(spark):
+    from pixelwords.operators.stages import CfIifModel, CfIifWeighting, VisualVocabulary, VisualVocabularyModel
+    from pixelwords.operators.weighting import cf_iif
+    from pixelwords.operators.vocabulary import assign_words, centroid_matrix
+
+    folder = data_dir("sf0.01")
+    kp = Corpus(spark, folder).keypoints()
+    pipe = Pipeline(stages=[VisualVocabulary(k=6, seed=7), CfIifWeighting(), KnnClassifier(k=1)])
+    model = pipe.fit(kp)
+    out = model.transform(kp).collect()
+    images = {r.image for r in kp.select("image").distinct().collect()}
+    assert {r.image for r in out} == images and all(r.prediction is not None for r in out)
+    # Fitted on all images, the weighting equals the CF-IIF table.
+    vocab, weighting = model.stages[0], model.stages[1]
+    assigned = vocab.transform(kp)
+    vectors = {r.image: list(r.features) for r in weighting.transform(assigned).collect()}
+    table = cf_iif(assign_words(kp, centroid_matrix(vocab.table)))
+    for r in table.collect():
+        assert abs(vectors[r.image][r.cluster] - r.cfIif) < 1e-9
+    path = new_run_dir(spark, "stages")
+    vocab.write().overwrite().save(f"{path}/vocab")
+    weighting.write().overwrite().save(f"{path}/weights")
+    again = CfIifModel.load(f"{path}/weights").transform(VisualVocabularyModel.load(f"{path}/vocab").transform(kp))
+    assert {r.image: list(r.features) for r in again.collect()} == vectors
