@@ -142,11 +142,16 @@ def _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self,
     return queries.select(*q_cols), corpus.select(*c_cols), groups
 
 
-def _row_counts(q: DataFrame, c: DataFrame) -> tuple[int, int]:
-    """Row counts of both sides in one job, to size the blocks."""
-    both = q.select(F.lit(0).alias("_side")).unionByName(c.select(F.lit(1).alias("_side")))
-    got = {r["_side"]: r["n"] for r in both.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return int(got.get(0, 0)), int(got.get(1, 0))
+def _row_counts(q: DataFrame, c: DataFrame) -> tuple[int, int, int]:
+    """Row counts of both sides and the corpus vector length, in one job, to size the search."""
+    both = q.select(F.lit(0).alias("_side"), F.lit(0).alias("_dim")).unionByName(
+        c.select(F.lit(1).alias("_side"), F.size("_cv").alias("_dim"))
+    )
+    stats = both.groupBy("_side").agg(F.count(F.lit(1)).alias("n"), F.max("_dim").alias("dim")).collect()
+    got = {r["_side"]: (r["n"], r["dim"]) for r in stats}
+    n_q = int(got.get(0, (0, 0))[0])
+    n_c, dim = got.get(1, (0, 0))
+    return n_q, int(n_c), int(dim or 0)
 
 
 def knn_join(
@@ -181,10 +186,9 @@ def knn_join(
     carry_fields = [T.StructField(c, corpus.schema[c].dataType, True) for c in carry]
     schema = _pair_schema(carry_fields)
     q, c, groups = _sides(queries, corpus, query_id, corpus_id, features, carry, exclude_self, query_group, corpus_group, k_col)
-    n_q, n_c = _row_counts(q, c)
+    n_q, n_c, dim = _row_counts(q, c)
     if n_c == 0 or n_q == 0:
         return queries.sparkSession.createDataFrame([], schema)
-    dim = len(c.select("_cv").first()[0] or [])
     if n_c * max(dim, 1) * 8 <= broadcast_bytes:
         return _broadcast_top_k(q, c, k, groups, carry, schema, k_col is not None)
     q_blocks = max(1, math.ceil(n_q / block_rows))
