@@ -1,9 +1,11 @@
 """k nearest neighbours between two tables of vectors, and the class vote.
 
-Exact search (:func:`knn_join`) is a blocked nested-loop join: both sides are
-hashed into blocks so that every group holds a bounded number of rows, each
-query block meets every corpus block once, and a NumPy kernel keeps only the k
-best of each block pair. No pair of rows is ever materialised as a row.
+Exact search (:func:`knn_join`) broadcasts a corpus whose vectors fit
+``BROADCAST_BYTES`` (checked from its row count first) to the tasks holding the
+queries. A larger corpus is joined by a blocked nested-loop join: both sides
+are hashed into blocks so that every group holds a bounded number of rows,
+each query block meets every corpus block once, and a NumPy kernel keeps only
+the k best of each block pair. No pair of rows is ever materialised as a row.
 
 Partitioned search (:func:`knn_join_partitioned`) avoids meeting every corpus
 block: the corpus is split into cells around pivot vectors, and each query only
