@@ -96,3 +96,22 @@ def test_near_duplicates_on_made_up_vectors(spark):
     assert set(approx) <= set(pairs)
     assert len(approx) >= 0.9 * len(pairs)
     assert all(abs(approx[p] - cos[p]) < 1e-9 for p in approx)
+
+
+def test_days_and_hours_do_not_depend_on_session_time_zone(spark):
+    from pixelwords.streaming import jobs as s
+
+    folder = data_dir("sf0.01")
+    seen = []
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            days = sorted((str(x.day), x.rank, x.image) for x in r.top_requested_images(spark, folder).collect())
+            hours = sorted(
+                (x.label, x.window_start.timestamp() if x.window_start else None, x.files)
+                for x in s.stream_arrivals_per_label_hour(spark, folder).collect()
+            )
+            seen.append((days, hours))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0] == seen[1] == seen[2]
