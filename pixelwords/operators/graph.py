@@ -5,39 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelwords.session import work_root
+from pixelwords.session import new_run_dir
+from pixelwords.sources.tables import save_stage
 
-#: Upper bound on label-propagation rounds; each round at least halves most chains.
-MAX_ROUNDS = 64
 
+def _hook_larger(pairs: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to its smallest neighbour (or to itself)."""
+    both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = both.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    lowest = both.groupBy("node").agg(F.min("other").alias("lowest"))
+    joined = both.join(lowest, "node").filter(F.col("other") > F.col("node"))
+    return joined.select(F.col("other").alias("high"), F.least("node", "lowest").alias("low"))
 
-def connected_groups(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """``(node, group, size)`` for every node of ``edges`` (columns ``a``, ``b``).
 
-    ``group`` is the smallest node of the connected group. Min-label propagation
-    with pointer jumping: every round, a node takes the smallest label among
-    itself and its neighbours, then the label of its label. Rounds are joins and
-    aggregates over the edge table; the label table is checkpointed each round
-    so the lineage stays short and a lost executor only repeats one round.
+def _hook_smaller(pairs: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    lowest = pairs.groupBy("high").agg(F.min("low").alias("lowest"))
+    moved = pairs.join(lowest, "high").filter(F.col("low") > F.col("lowest"))
+    moved = moved.select(F.col("low").alias("high"), F.col("lowest").alias("low"))
+    return moved.unionByName(lowest.withColumnRenamed("lowest", "low")).distinct()
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``(node, group, size)`` for every node of ``edges`` (columns ``a``, ``b``) that has another neighbour.
+
+    ``group`` is the smallest node of the connected group. Every round replaces
+    the edges by stars around smaller nodes, first for each node's larger
+    neighbours and then for its smaller ones, which keeps the groups and shortens
+    every path. The loop ends when a round changes no edge: then each node is
+    linked to the smallest node of its group alone. The number of rounds grows
+    with the logarithm of the longest path, so no limit is set. Each round is
+    written to the shared folder, which cuts the lineage.
     """
     spark = edges.sparkSession
-    work_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        merged = spread.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        jumps = merged.select(F.col("node").alias("_target"), F.col("label").alias("jump"))
-        hop = merged.join(jumps, merged["label"] == jumps["_target"], "left")
-        new = hop.select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+    folder = new_run_dir(spark, "groups")
+    pairs = edges.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
+    pairs = save_stage(pairs.distinct(), f"{folder}/0")
+    mark = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")))
+    before, turn = pairs.agg(mark).first()[0], 0
+    while before[0]:
+        turn += 1
+        pairs = save_stage(_hook_smaller(_hook_larger(pairs)), f"{folder}/{turn}")
+        after = pairs.agg(mark).first()[0]
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group"), "size")
+        before = after
+    roots = pairs.groupBy("low").agg((F.count(F.lit(1)) + 1).alias("size"))
+    members = pairs.join(roots, "low").select(F.col("high").alias("node"), F.col("low").alias("group"), "size")
+    return members.unionByName(roots.select(F.col("low").alias("node"), F.col("low").alias("group"), "size"))

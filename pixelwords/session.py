@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,8 +28,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of one job."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh path under the work root for one run of one job.
+
+    Nothing is created here: Spark's writers make the folders they write to,
+    in whatever store the work root names.
+    """
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
