@@ -18,7 +18,7 @@ def open_new(folder: str, suffix: str):
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
-    return f"{folder}/{name}", store.open_output_stream(f"{root}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{root}/{name}", compression=None)
 
 
 def open_old(path: str):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelwords.llm import codes, exact, mixing, packing, simhash, toxicity
+from pixelwords.llm import codes, exact, forest, language, mixing, packing, passages, simhash, toxicity, warc
 from pixelwords.llm.tokens import vocabulary_path
 from pixelwords.sources.tables import read_table
 
@@ -57,3 +57,24 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose fingerprints differ in at most two bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages as read back from web archives: payload size and digest, and what revisits refer to."""
+    records = warc.read_archives(warc.write_archives(read_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors found for every fiftieth vector."""
+    return forest.search_nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, by a text model learnt from documents with a known language."""
+    return language.identify_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that any two documents have in common."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
