@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 MAX_PER_LABEL = 3_000
 MAX_TRAIN_CHARS = 50_000
 
-#: Rows of each of the two tables of word vectors, their length, filter widths and filters of each width.
+#: Tables of word vectors: two by the whole word, so that words are confused only if they share both
+#: buckets, and one by its first letters, so that inflected forms resemble each other.
+TABLES = 3
+STEM = 4
+
+#: Rows of each table, length of a vector, filter widths and filters of each width.
 BUCKETS = 1 << 16
 SIZE = 8
 WIDTHS = (1, 2, 3)
@@ -29,27 +34,27 @@ _seen: dict[str, int] = {}
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """Two hashed buckets per word; row 0 of either table is padding. Case and outer punctuation don't count."""
+    """A hashed bucket per word and table; row 0 is padding. Case and outer punctuation don't count."""
     words = (text or "").split()
     if len(_seen) > REMEMBERED:
         _seen.clear()
     for word in set(words).difference(_seen):
-        core = (word.lower().strip(".,;:!?\"'()[]") or word).encode("utf-8", "replace")
-        first, second = (1 + zlib.crc32(seed + core) % (BUCKETS - 1) for seed in (b"1", b"2"))
-        _seen[word] = first + second * BUCKETS
-    return np.array([_seen[w] for w in words] + [0] * PAD, "<u4").view("<u2").reshape(-1, 2)
+        core = word.lower().strip(".,;:!?\"'()[]") or word
+        found = (zlib.crc32(part.encode("utf-8", "replace")) for part in (f"1{core}", f"2{core}", core[:STEM]))
+        _seen[word] = sum((1 + value % (BUCKETS - 1)) << 16 * t for t, value in enumerate(found))
+    # Four numbers of 16 bits for each word, the last of them unused.
+    return np.array([_seen[w] for w in words] + [0] * PAD, "<u8").view("<u2").reshape(-1, 4)[:, :TABLES]
 
 
 class ToxicityModel:
     """Hashed word embeddings, filters of several widths, maximum over the text, logistic output.
 
-    A word's vector is the sum of a row from each of two tables, so that words are
-    confused only if they share both buckets.
+    A word's vector is the sum of its rows in all tables.
     """
 
     def __init__(self, seed: int = 0):
         draw = np.random.default_rng(seed)
-        self.tables = [draw.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32) for _ in range(2)]
+        self.tables = [draw.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32) for _ in range(TABLES)]
         for table in self.tables:
             table[0] = 0
         self.filters = [draw.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
@@ -59,11 +64,14 @@ class ToxicityModel:
         self.thresholds: dict[str, float] = {}
         self.constant: float | None = None
 
+    def _vectors(self, words: np.ndarray) -> np.ndarray:
+        return sum(table[words[..., t]] for t, table in enumerate(self.tables))
+
     def _pooled(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         words = np.concatenate(docs)
         ends = np.cumsum([len(d) for d in docs])
         starts = np.concatenate([[0], ends[:-1]])
-        vectors = self.tables[0][words[:, 0]] + self.tables[1][words[:, 1]]
+        vectors = self._vectors(words)
         answers = []
         for width, weights in zip(WIDTHS, self.filters):
             answer = vectors @ weights[0]
@@ -134,7 +142,7 @@ class ToxicityModel:
                     place, pull = where[:, column : column + FILTERS], back[:, column : column + FILTERS]
                     for k in range(width):
                         rows = words[np.minimum(place + k, len(words) - 1)]
-                        vectors = self.tables[0][rows[..., 0]] + self.tables[1][rows[..., 1]]
+                        vectors = self._vectors(rows)
                         slope[k] = np.einsum("dfs,df->sf", vectors, pull)
                         changes.append((rows, pull[..., None] * weights[k].T[None]))
                     slopes.append(slope)
