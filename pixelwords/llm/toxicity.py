@@ -15,9 +15,9 @@ MAX_PER_LABEL = 3_000
 MAX_TRAIN_CHARS = 50_000
 
 #: Tables of word vectors: two by the whole word, so that words are confused only if they share both
-#: buckets, and one by its first letters, so that inflected forms resemble each other.
-TABLES = 3
-STEM = 4
+#: buckets, and two by its first letters, so that inflected forms resemble each other.
+TABLES = 4
+STEMS = 4, 6
 
 #: Rows of each table, length of a vector, filter widths and filters of each width.
 BUCKETS = 1 << 16
@@ -40,10 +40,9 @@ def word_buckets(text: str | None) -> np.ndarray:
         _seen.clear()
     for word in set(words).difference(_seen):
         core = word.lower().strip(".,;:!?\"'()[]") or word
-        found = (zlib.crc32(part.encode("utf-8", "replace")) for part in (f"1{core}", f"2{core}", core[:STEM]))
+        found = (zlib.crc32(part.encode("utf-8", "replace")) for part in (f"1{core}", f"2{core}", *(core[:n] for n in STEMS)))
         _seen[word] = sum((1 + value % (BUCKETS - 1)) << 16 * t for t, value in enumerate(found))
-    # Four numbers of 16 bits for each word, the last of them unused.
-    return np.array([_seen[w] for w in words] + [0] * PAD, "<u8").view("<u2").reshape(-1, 4)[:, :TABLES]
+    return np.array([_seen[w] for w in words] + [0] * PAD, "<u8").view("<u2").reshape(-1, TABLES)
 
 
 class ToxicityModel:
