@@ -167,12 +167,12 @@ def write_tokens(
 
         types = [pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
+            for doc, text in words.documents(batch):
                 if out is None:
                     path, out = open_new(f"{folder}/files", ".dac")
-                ids.append(doc.as_py())
-                texts.append(words.encode(text.as_py()))
-                held += len(texts[-1]) // 4
+                ids.append(doc)
+                texts.append(text)
+                held += len(text) // 4
                 if held >= block_tokens:
                     yield row()
         if ids:
@@ -219,5 +219,7 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    places = blocks.select("path", "at", "bytes", "start").repartition("path", "at")
+    # A given number of partitions stays as it is: the table is tiny, but the blocks it names are not.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = blocks.select("path", "at", "bytes", "start").repartition(tasks, "path", "at")
     return places.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -165,10 +165,10 @@ def pack_documents(
             held = 0
 
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                docs_here.append(doc.as_py())
-                texts.append(words.encode(text.as_py()))
-                held += len(texts[-1]) // 4
+            for doc, text in words.documents(batch):
+                docs_here.append(doc)
+                texts.append(text)
+                held += len(text) // 4
                 if held >= block_tokens:
                     yield from block()
         if texts:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -16,6 +17,9 @@ END_ID = 2
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED = 600_000
 
+#: Documents whose new words are looked up together.
+TOGETHER = 100
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
@@ -54,7 +58,7 @@ class WordEncoder:
             if core.isascii():
                 core = core.lower()
             # Latin letters in composed lower-case form reach the vocabulary unchanged.
-            if core.isalpha() and core.islower() and max(core) < "\u0250":
+            if core.isalpha() and core.islower() and (core.isascii() or max(core) < "\u0250"):
                 cores[word] = core
             else:
                 others.append(word)
@@ -69,16 +73,23 @@ class WordEncoder:
         for word, core in cores.items():
             known[word] = known[core] + (known[word[-1]] if word[-1] in ".," else b"")
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids with the end id, as little-endian unsigned 32-bit integers."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids with the end id, as little-endian unsigned 32-bit integers."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*split).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
                 self._forget()
-                new = set(words).difference(self.known)
+                new = set().union(*split).difference(self.known)
             self._learn(new)
-        return b"".join([self.known[w] for w in words]) + self.end
+        known = self.known
+        return [b"".join([known[w] for w in words]) + self.end for words in split]
+
+    def documents(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+        """The id and encoded text of each row of a batch with these two columns."""
+        for start in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(start, TOGETHER)
+            yield from zip(part.column(0).to_pylist(), self.encode(part.column(1).to_pylist()))
 
 
 #: One encoder per Python worker and vocabulary, kept from task to task.

@@ -198,4 +198,6 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows.append({"problem": str(error)})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # A given number of partitions stays as it is: the table is tiny, but the files it names are not.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks, "path").mapInArrow(read, RECORDS)
