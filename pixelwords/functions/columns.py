@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def seeded_hash(seed: str, text: str | Column) -> Column:
     return portable_hash(F.concat(F.lit(f"{seed}:"), col_of(text)))
 
 
+def sampled(seed: str, text: str | Column, share: float) -> Column:
+    """True for about ``share`` of all texts, the same ones on every run; never for none of many."""
+    return seeded_hash(seed, text) < F.lit(math.ceil(share * (1 << 32)))
+
+
 def split_of(image: str | Column, seed: str = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> Column:
     """'train' or 'test' from the image path alone, so it never depends on other rows."""
     return F.when(F.pmod(seeded_hash(seed, image), F.lit(100)) < train_percent, F.lit("train")).otherwise(

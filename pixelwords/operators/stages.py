@@ -23,7 +23,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelwords.functions.columns import seeded_hash
+from pixelwords.functions.columns import sampled
 from pixelwords.operators.keypoints import flatten_descriptors
 from pixelwords.operators.vectors import image_vectors
 from pixelwords.operators.vocabulary import KEYPOINTS_PER_WORD, assign_words, centroid_matrix, fit_vocabulary
@@ -82,9 +82,7 @@ class VisualVocabulary(Estimator, _VocabularyParams, MLWritable, MLReadable):
         k = self.getOrDefault("k") or max(2, math.floor(n / KEYPOINTS_PER_WORD))
         sample = self.getOrDefault("sampleRows")
         if sample and n > sample:
-            keep = int(1_000_000 * sample / n)
-            key = seeded_hash(str(self.getOrDefault("seed")), F.col("kp_id").cast("string"))
-            rows = rows.filter(F.pmod(key, F.lit(1_000_000)) < keep)
+            rows = rows.filter(sampled(str(self.getOrDefault("seed")), F.col("kp_id").cast("string"), sample / n))
         table = fit_vocabulary(rows, k, max_iter=self.getOrDefault("maxIter"), seed=self.getOrDefault("seed"))
         return self._copyValues(VisualVocabularyModel(table))
 

@@ -11,12 +11,12 @@ incoming image touches are neither read nor written.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelwords.operators.keypoints import current_keypoints
 from pixelwords.session import work_root
+from pixelwords.sources.tables import path_kind
 
 #: Buckets of the current keypoint table; a merge rewrites only the buckets it touches.
 BUCKETS = 64
@@ -28,21 +28,21 @@ def image_bucket(buckets: int = BUCKETS) -> F.Column:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current table without its bucket column, or None before the first merge."""
-    try:
-        return spark.read.parquet(path).drop("bucket")
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path).drop("bucket") if path_kind(spark, path) else None
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``incoming`` keypoint rows into the table at ``path`` and return the whole current table."""
+    """Merge ``incoming`` keypoint rows into the table at ``path`` and return the whole current table.
+
+    Rows that lack a column of an existing table are refused, and the table stays as it was.
+    """
     staged = incoming.withColumn("bucket", image_bucket(buckets))
-    try:
+    if path_kind(spark, path):
         table = spark.read.parquet(path)
         # The touched buckets are at most ``buckets`` values: a bounded filter list.
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         rows = table.filter(F.col("bucket").isin(touched)).unionByName(staged.select(*table.columns))
-    except AnalysisException:
+    else:
         rows = staged
     merged = current_keypoints(rows.drop("bucket")).withColumn("bucket", image_bucket(buckets))
     # The merge reads the buckets it is about to replace: materialise it first.

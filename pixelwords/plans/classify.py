@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelwords.functions.columns import seeded_hash, split_of
+from pixelwords.functions.columns import parent_folder, seeded_hash, split_of
 
 from pixelwords.operators import evaluation as ev
 from pixelwords.operators.neighbors import knn_join, knn_join_partitioned, vote
@@ -95,9 +95,8 @@ def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every image with keypoints, its class and its split; the split depends on the path alone."""
-    run = Corpus(spark, folder)
-    images = run.assigned().select("image", "label").distinct()
-    return images.withColumn("split", split_of("image"))
+    images = Corpus(spark, folder).images()
+    return images.select("image", parent_folder("image").alias("label"), split_of("image").alias("split"))
 
 
 def knn_join_exact(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

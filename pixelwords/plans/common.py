@@ -58,6 +58,10 @@ class Corpus:
         cols = columns or ["kp_id", "image", "extracted_at", "descriptor"]
         return clean_keypoints(self.table("keypoints"), cols)
 
+    def images(self) -> DataFrame:
+        """``image``: every image with a current valid keypoint, once. Only paths and run times are shuffled."""
+        return clean_keypoints(self.table("keypoints"), ["image", "extracted_at"], once=False).select("image").distinct()
+
     def assigned(self) -> DataFrame:
         """``(kp_id, image, extracted_at, label, cluster, distance)`` per current valid keypoint.
 

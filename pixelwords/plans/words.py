@@ -114,9 +114,7 @@ def approx_images_per_cluster(spark: SparkSession, folder: str, rsd: float = 0.0
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Classes numbered from 0 by images with keypoints, most first, ties by name."""
     run = Corpus(spark, folder)
-    per = run.keypoints(["kp_id", "image", "extracted_at"]).groupBy(parent_folder("image").alias("label")).agg(
-        F.countDistinct("image").alias("images")
-    )
+    per = run.images().groupBy(parent_folder("image").alias("label")).agg(F.count("image").alias("images"))
     # One row per class: the global ordering runs over a table bounded by the class count.
     w = Window.orderBy(F.col("images").desc(), F.col("label"))
     return per.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
@@ -125,8 +123,7 @@ def index_labels(spark: SparkSession, folder: str) -> DataFrame:
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Images per (split, class), per split and in total."""
     run = Corpus(spark, folder)
-    images = run.keypoints(["kp_id", "image", "extracted_at"]).select("image").distinct()
-    images = images.select("image", parent_folder("image").alias("label"), split_of("image").alias("split"))
+    images = run.images().select("image", parent_folder("image").alias("label"), split_of("image").alias("split"))
     return ev.label_distribution(images)
 
 
@@ -215,7 +212,7 @@ def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_ite
     """Fit k-means on the current valid keypoints (or a seeded sample), save the vocabulary, assign all."""
     import math
 
-    from pixelwords.functions.columns import seeded_hash
+    from pixelwords.functions.columns import sampled
     from pixelwords.operators.keypoints import flatten_descriptors
     from pixelwords.operators.vocabulary import (
         KEYPOINTS_PER_WORD,
@@ -233,9 +230,7 @@ def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_ite
     fit_rows = kp
     if sample_rows is not None and n > sample_rows:
         # A hash of the id picks the sample: the same rows on every run and every retry.
-        scale = 1_000_000
-        keep = int(scale * sample_rows / n)
-        fit_rows = kp.filter(F.pmod(seeded_hash(str(seed), F.col("kp_id").cast("string")), F.lit(scale)) < keep)
+        fit_rows = kp.filter(sampled(str(seed), F.col("kp_id").cast("string"), sample_rows / n))
     save_vocabulary(fit_vocabulary(fit_rows, k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
     words = centroid_matrix(load_vocabulary(run.spark, f"{run.run_dir}/vocabulary"))
     assigned = assign_words(kp, words, features="features", distance=None)

@@ -10,6 +10,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file", or None where there is nothing, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"
+
+
 def save_stage(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write a stage as Parquet and return it read back.
 

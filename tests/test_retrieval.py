@@ -115,3 +115,10 @@ def test_days_and_hours_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert seen[0] == seen[1] == seen[2]
+
+
+def test_connected_groups_chain_with_its_ends_far_apart(spark):
+    edges = [(0, 200)] + [(i + 1, i) for i in range(1, 200)]
+    got = {(r.group, r.size) for r in connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {(0, 201)}
+    assert connected_groups(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0

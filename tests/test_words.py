@@ -119,3 +119,17 @@ def test_descriptor_quantiles_within_rank_bound(spark):
             target = math.ceil(q * n)
             positions = np.flatnonzero(col == value) + 1
             assert len(positions) and np.min(np.abs(positions - target)) <= 0.01 * n
+
+
+def test_merge_refuses_rows_without_a_column(spark):
+    from pyspark.errors import AnalysisException
+
+    from pixelwords.operators.upsert import merge_latest
+    from pixelwords.session import new_run_dir
+
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/keypoints.parquet")
+    path = f"{new_run_dir(spark, 'refused')}/table"
+    before = merge_latest(spark, path, rows).count()
+    with pytest.raises(AnalysisException):
+        merge_latest(spark, path, rows.drop("label"))
+    assert spark.read.parquet(path).count() == before
