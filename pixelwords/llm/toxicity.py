@@ -210,6 +210,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_
     model.fit([words[i] for i in train], truth[train], float(share))
     test = np.flatnonzero(aside)
     model.calibrate(model.scores([words[i] for i in test]), truth[test], [rows[i]["lang"] for i in test])
+    _seen.clear()  # training runs in Spark's driver, which has no further use for the words
     return model
 
 
