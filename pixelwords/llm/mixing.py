@@ -118,9 +118,11 @@ def mix_documents(
     )
     margins = ["source", "lang", "topic"]
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
-    cells = save_stage(cells, f"{new_run_dir(docs.sparkSession, 'cells')}/cells")
+    folder = new_run_dir(docs.sparkSession, "cells")
+    cells = save_stage(cells, f"{folder}/cells")
     if not isinstance(targets, dict):
-        targets = {m: tempered_targets(cells, m, targets) for m in margins}
+        # Saved, since every round of the fit reads them.
+        targets = {m: save_stage(tempered_targets(cells, m, targets), f"{folder}/{m}") for m in margins}
     fitted = fit_margins(cells, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
     rates = fitted.crossJoin(fitted.agg(F.max("ratio").alias("most")))
     rates = rates.select(*margins, (F.col("ratio") / F.col("most")).alias("probability"))
