@@ -44,8 +44,10 @@ def train_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     langs = sorted(r[0] for r in rows.select("lang").distinct().limit(1000).collect())
     counts = np.ones((BUCKETS, max(1, len(langs))))
     for i, lang in enumerate(langs):
-        some = rows.filter(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(MAX_PER_LANGUAGE)
-        for row in some.toLocalIterator():
+        mine, key = rows.filter(F.col("lang") == lang), F.xxhash64("text")
+        # Only hashes are sorted; texts are read up to the last hash of the sample.
+        last = mine.select(key.alias("key")).orderBy("key").limit(MAX_PER_LANGUAGE).agg(F.max("key")).first()[0]
+        for row in mine.filter(key <= last).limit(MAX_PER_LANGUAGE).select("text").collect():
             np.add.at(counts[:, i], trigrams(row["text"]), 1)
     return langs or ["und"], np.log(counts / counts.sum(0)).astype(np.float32)
 
