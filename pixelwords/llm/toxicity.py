@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -197,20 +198,33 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_
     chosen = [known.filter(F.col("toxic") == y).orderBy(order, "id").limit(max_per_label) for y in (0, 1)]
     chosen = chosen[0].unionByName(chosen[1])
     texts = docs.select(F.col("doc_id").alias("id"), "text", "lang").filter(F.length("text") <= MAX_TRAIN_CHARS)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "lang", "toxic").collect()
-    rows.sort(key=lambda r: (r["id"], r["toxic"], r["text"]))
+    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "lang", "toxic")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"model": [pickle.dumps(vars(_fit_sample(list(batches), float(share))))]})
+
+    # One task fits the model, since the sample is bounded; Spark's driver gets the model, not the texts.
+    fitted = rows.repartition(1).mapInPandas(fit, "model binary").first()
+    model = ToxicityModel()
+    vars(model).update(pickle.loads(fitted["model"]) if fitted else {"constant": float(share)})
+    return model
+
+
+def _fit_sample(parts: list[pd.DataFrame], share: float) -> ToxicityModel:
+    """A model from parts of a labelled sample (``id``, ``text``, ``lang``, ``toxic``), in whatever order they arrive."""
     model = ToxicityModel()
-    words = [word_buckets(r["text"]) for r in rows]
-    truth = np.array([r["toxic"] for r in rows], np.float32)
-    aside = np.array([zlib.crc32(f"aside {r['id']}".encode()) % 5 == 0 for r in rows], bool)
+    rows = [r for part in parts for r in part.itertuples(index=False)]
+    rows.sort(key=lambda r: (r.id, r.toxic, r.text))
+    words = [word_buckets(r.text) for r in rows]
+    truth = np.array([r.toxic for r in rows], np.float32)
+    aside = np.array([zlib.crc32(f"aside {r.id}".encode()) % 5 == 0 for r in rows], bool)
     train = np.flatnonzero(~aside)
     if not len(train):
-        model.constant = float(share)
+        model.constant = share
         return model
-    model.fit([words[i] for i in train], truth[train], float(share))
+    model.fit([words[i] for i in train], truth[train], share)
     test = np.flatnonzero(aside)
-    model.calibrate(model.scores([words[i] for i in test]), truth[test], [rows[i]["lang"] for i in test])
-    _seen.clear()  # training runs in Spark's driver, which has no further use for the words
+    model.calibrate(model.scores([words[i] for i in test]), truth[test], [rows[i].lang for i in test])
     return model
 
 
