@@ -31,7 +31,7 @@ def test_estimator_matches_job_and_round_trips(spark):
 
 def test_label_validation(spark):
     ok = spark.createDataFrame([(1, 0.0), (2, 2.0)], "id int, label double")
-    assert {r.label: r["count"] for r in validate_labels(ok).collect()} == {0.0: 1, 2.0: 1}
+    assert {r.label: r["items"] for r in validate_labels(ok).collect()} == {0.0: 1, 2.0: 1}
     with pytest.raises(ValueError):
         validate_labels(spark.createDataFrame([(1, -1.0)], "id int, label double"))
     with pytest.raises(ValueError):
