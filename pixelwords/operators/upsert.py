@@ -1,12 +1,16 @@
 """Keep a current keypoint table up to date with newly extracted runs.
 
-The table is a Parquet dataset partitioned by ``bucket``, a hash of the image
-path. A merge reads only the buckets that the incoming images fall into
-(partition pruning), combines them with the incoming rows, keeps each image's
-newest run (each ``kp_id`` once) and overwrites just those buckets. The merge
-is idempotent: running it again, or replaying it after a stop, gives the same
-table, and a late older run never replaces a newer one. Buckets that no
-incoming image touches are neither read nor written.
+Images are dealt over buckets by a hash of their path. A merge reads the newest
+copy of the buckets that the incoming images fall into, combines them with the
+incoming rows, keeps each image's newest run (each ``kp_id`` once) and writes
+these buckets into a new folder, ``merge=<number>``. The merge counts from the
+moment Spark marks that folder as complete: a merge that stops before then
+leaves the table as it was, and is simply run again. Merging the same rows
+again gives the same table, and a late older run never replaces a newer one.
+
+Nothing is deleted, so tables that were read earlier stay readable. Bucket
+folders for which a later complete merge has a newer copy can be removed once
+no job reads them.
 """
 
 from __future__ import annotations
@@ -15,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelwords.operators.keypoints import current_keypoints
-from pixelwords.session import work_root
-from pixelwords.sources.tables import path_kind
+from pixelwords.sources.tables import matching_paths
 
 #: Buckets of the current keypoint table; a merge rewrites only the buckets it touches.
 BUCKETS = 64
@@ -26,35 +29,41 @@ def image_bucket(buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("image"), F.lit(buckets)).cast("int")
 
 
+def _merge_number(folder: str) -> int:
+    return int(folder.rsplit("merge=", 1)[1].split("/")[0])
+
+
+def newest_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder with the newest complete copy of each bucket."""
+    complete = {_merge_number(p) for p in matching_paths(spark, f"{path}/merge=*/_SUCCESS")}
+    folders = [p for p in matching_paths(spark, f"{path}/merge=*/bucket=*") if _merge_number(p) in complete]
+    return {int(p.rsplit("bucket=", 1)[1]): p for p in sorted(folders, key=_merge_number)}
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current table without its bucket column, or None before the first merge."""
-    return spark.read.parquet(path).drop("bucket") if path_kind(spark, path) else None
+    """The current table, or None before the first merge."""
+    folders = newest_buckets(spark, path)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Merge ``incoming`` keypoint rows into the table at ``path`` and return the whole current table.
 
     Rows that lack a column of an existing table are refused, and the table stays as it was.
+    One merge at a time may write to a table.
     """
-    staged = incoming.withColumn("bucket", image_bucket(buckets))
-    if path_kind(spark, path):
-        table = spark.read.parquet(path)
-        # The touched buckets are at most ``buckets`` values: a bounded filter list.
-        touched = [r[0] for r in staged.select("bucket").distinct().collect()]
-        rows = table.filter(F.col("bucket").isin(touched)).unionByName(staged.select(*table.columns))
-    else:
-        rows = staged
-    merged = current_keypoints(rows.drop("bucket")).withColumn("bucket", image_bucket(buckets))
-    # The merge reads the buckets it is about to replace: materialise it first.
-    work_root(spark)
-    merged = merged.checkpoint()
+    folders = newest_buckets(spark, path)
+    rows = incoming
+    if folders:
+        rows = incoming.select(*spark.read.parquet(*folders.values()).columns)
+        # The touched buckets are at most ``buckets`` values.
+        touched = [folders[r[0]] for r in rows.select(image_bucket(buckets)).distinct().collect() if r[0] in folders]
+        if touched:
+            rows = spark.read.parquet(*touched).unionByName(rows)
+    number = 1 + max(map(_merge_number, matching_paths(spark, f"{path}/merge=*")), default=0)
     # Rebalancing by bucket lets adaptive execution split a bucket that holds a
     # very large image into several write tasks instead of one.
-    (
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return read_current(spark, path)
+    merged = current_keypoints(rows).withColumn("bucket", image_bucket(buckets)).hint("rebalance", "bucket")
+    merged.write.partitionBy("bucket").parquet(f"{path}/merge={number}")
+    current = read_current(spark, path)
+    return incoming.limit(0) if current is None else current

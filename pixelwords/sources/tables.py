@@ -19,6 +19,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(place).isDirectory() else "file"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with wildcards, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
+
+
 def save_stage(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write a stage as Parquet and return it read back.
 

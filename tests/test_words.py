@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pixelwords.plans import words as w
 from tests.conftest import assert_same_rows, data_dir
@@ -133,3 +134,20 @@ def test_merge_refuses_rows_without_a_column(spark):
     with pytest.raises(AnalysisException):
         merge_latest(spark, path, rows.drop("label"))
     assert spark.read.parquet(path).count() == before
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark):
+    from pixelwords.operators.upsert import merge_latest, read_current
+    from pixelwords.session import new_run_dir
+
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/keypoints.parquet")
+    early = rows.filter("pmod(hash(image), 2) = 0")
+    path = f"{new_run_dir(spark, 'stopped')}/table"
+    before = {r.kp_id for r in merge_latest(spark, path, early).collect()}
+    # A merge that wrote some of its buckets and then stopped: Spark never marked its folder as complete.
+    part = rows.limit(5).withColumn("bucket", F.lit(0))
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(f"{path}/merge=2")
+    assert {r.kp_id for r in read_current(spark, path).collect()} == before
+    after = {r.kp_id for r in merge_latest(spark, path, rows).collect()}
+    whole = {r.kp_id for r in merge_latest(spark, f"{path}-whole", rows).collect()}
+    assert after == whole and before < after
