@@ -117,12 +117,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str, cosine: float = NEAR
     return dup.near_duplicate_groups(run.vectors(), cosine)
 
 
-def approx_near_duplicate_pairs(
-    spark: SparkSession, folder: str, cosine: float = NEAR_DUPLICATE_COSINE, tables: int = 12, bucket: float = 0.5
-) -> DataFrame:
+def approx_near_duplicate_pairs(spark: SparkSession, folder: str, cosine: float = NEAR_DUPLICATE_COSINE) -> DataFrame:
     """Most pairs of near-duplicate images, found by locality-sensitive hashing instead of all pairs."""
     run = Corpus(spark, folder, "lsh")
-    return dup.approx_near_duplicate_pairs(run.vectors(), cosine, tables=tables, bucket=bucket)
+    return dup.approx_near_duplicate_pairs(run.vectors(), cosine)
 
 
 _ALL_PAIRS_SQL = """, pairs AS (

@@ -122,3 +122,24 @@ def test_connected_groups_chain_with_its_ends_far_apart(spark):
     got = {(r.group, r.size) for r in connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {(0, 201)}
     assert connected_groups(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
+
+
+def test_approximate_pairs_compare_few_of_all_pairs(spark):
+    import numpy as np
+
+    from pixelwords.operators import duplicates as dup
+
+    # Made-up word vectors: sparse and never negative, each tenth with a near copy at cosine 0.95 to 0.96.
+    rng = np.random.default_rng(5)
+    base = rng.random((600, 256)) * (rng.random((600, 256)) < 0.2)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    noise = rng.normal(size=(60, 256))
+    noise -= (noise * base[:60]).sum(1, keepdims=True) * base[:60]
+    noise *= np.tan(np.arccos(0.955)) / np.linalg.norm(noise, axis=1, keepdims=True)
+    vectors = np.concatenate([base, base[:60] + noise])
+    df = spark.createDataFrame([(f"i{i:03d}", v.tolist()) for i, v in enumerate(vectors)], "image string, features array<double>")
+    found = {(x.image_a, x.image_b) for x in dup.approx_near_duplicate_pairs(df, 0.95).collect()}
+    planted = {(f"i{i:03d}", f"i{600 + i:03d}") for i in range(60)}
+    assert found <= planted and len(found) >= 54
+    assert dup.candidate_pairs(dup.unit_vectors(df)).count() < 0.1 * 660 * 659 / 2
+    assert dup.approx_near_duplicate_pairs(df.limit(0), 0.95).count() == 0
