@@ -27,6 +27,9 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 PAD = max(WIDTHS)
 
+#: Equal steps of the score by which labelled rows are counted to choose thresholds.
+STEPS = 1000
+
 #: Words scored at a time, unless one text is longer; distinct words that a worker remembers.
 CHUNK = 200_000
 REMEMBERED = 500_000
@@ -162,19 +165,27 @@ class ToxicityModel:
         rate = labels.mean()
         self.shift = float(np.log(share / (1 - share)) - np.log(rate / (1 - rate)))
 
-    def calibrate(self, scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> None:
-        """Per language, the threshold with the best F1; 0.5 for languages with under 20 rows of either label."""
-        for lang in {x for x in langs if x is not None}:
-            here = np.array([x == lang for x in langs])
-            score, label = scores[here], labels[here]
-            if min(label.sum(), len(label) - label.sum()) < 20:
+    def calibrate(self, counts: pd.DataFrame) -> None:
+        """Per language, the threshold with the best F1; 0.5 for languages with under 20 unseen rows of either label.
+
+        ``counts`` has the labelled rows ``n`` by ``lang``, ``toxic``, ``trained`` and ``step`` of the
+        score. Scores of rows that the model was trained on say nothing, so unseen rows
+        of each label stand for all rows of that label.
+        """
+        for lang, rows in counts.groupby("lang"):
+            unseen, total = np.zeros((2, STEPS + 1)), np.zeros(2)
+            np.add.at(total, rows["toxic"], rows["n"])
+            rows = rows[~rows["trained"]]
+            np.add.at(unseen, (rows["toxic"], rows["step"]), rows["n"])
+            if unseen.sum(1).min() < 20:
                 continue
-            order = np.argsort(-score, kind="stable")
-            hits = np.cumsum(label[order])
-            f1 = 2 * hits / (np.arange(1, len(order) + 1) + label.sum())
-            best = int(f1.argmax())
-            low = score[order[best + 1]] if best + 1 < len(order) else 0.0
-            self.thresholds[lang] = float((score[order[best]] + low) / 2)
+            unseen *= (total / unseen.sum(1))[:, None]
+            above = unseen[:, ::-1].cumsum(1)[:, ::-1]
+            f1 = 2 * above[1] / (above.sum(0) + total[1])
+            best = STEPS - int(f1[::-1].argmax())
+            below = np.flatnonzero(unseen[:, :best].sum(0))
+            low = below[-1] + 1 if len(below) else 0
+            self.thresholds[str(lang)] = float(best + low) / 2 / STEPS
 
 
 def is_held_out(doc_id: str | Column) -> Column:
@@ -187,18 +198,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_
     """Fit a model on labelled documents (``doc_id``, ``text``, ``lang``; ``doc_id``, ``toxic``).
 
     Rows for which :func:`is_held_out` holds are never used. The rows are a sample by
-    hash of at most ``max_per_label`` for each label; a fifth of them sets the thresholds
-    by language and the rest trains. With one label only, every score is the share of
-    label 1; without any, zero.
+    hash of at most ``max_per_label`` for each label, less a fifth of all ids. The labelled
+    rows that don't train set the thresholds by language, at the real shares of both
+    labels. With one label only, every score is the share of label 1; without any, zero.
     """
     known = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
     known = known.filter(F.col("toxic").isin(0, 1) & F.col("id").isNotNull() & ~is_held_out("id"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64("id", F.lit("train"))
     chosen = [known.filter(F.col("toxic") == y).orderBy(order, "id").limit(max_per_label) for y in (0, 1)]
-    chosen = chosen[0].unionByName(chosen[1])
-    texts = docs.select(F.col("doc_id").alias("id"), "text", "lang").filter(F.length("text") <= MAX_TRAIN_CHARS)
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "lang", "toxic")
+    aside = F.crc32(F.concat(F.lit("aside "), F.col("id").cast("string")).cast("binary")) % 5 == 0
+    chosen = chosen[0].unionByName(chosen[1]).filter(~aside)
+    texts = docs.select(F.col("doc_id").alias("id"), "text", "lang")
+    fits = F.coalesce(F.length("text") <= MAX_TRAIN_CHARS, F.lit(False))
+    rows = texts.filter(fits).join(F.broadcast(chosen), "id").select("id", "text", "toxic")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"model": [pickle.dumps(vars(_fit_sample(list(batches), float(share))))]})
@@ -207,24 +220,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_
     fitted = rows.repartition(1).mapInPandas(fit, "model binary").first()
     model = ToxicityModel()
     vars(model).update(pickle.loads(fitted["model"]) if fitted else {"constant": float(share)})
+    if model.constant is None:
+        # Scored before the join, so that no text is shuffled.
+        step = F.floor(toxicity_score(docs, model) * STEPS).cast("int")
+        scored = texts.filter(F.col("lang").isNotNull() & ~is_held_out("id")).select("id", "lang", fits.alias("fits"), step.alias("step"))
+        used = chosen.select("id", F.lit(True).alias("used")).distinct()
+        scored = scored.join(known, "id").join(F.broadcast(used), "id", "left")
+        trained = (F.col("fits") & F.coalesce("used", F.lit(False))).alias("trained")
+        model.calibrate(scored.groupBy("lang", "toxic", trained, "step").agg(F.count("*").alias("n")).toPandas())
     return model
 
 
 def _fit_sample(parts: list[pd.DataFrame], share: float) -> ToxicityModel:
-    """A model from parts of a labelled sample (``id``, ``text``, ``lang``, ``toxic``), in whatever order they arrive."""
+    """A model from parts of a labelled sample (``id``, ``text``, ``toxic``), in whatever order they arrive."""
     model = ToxicityModel()
     rows = [r for part in parts for r in part.itertuples(index=False)]
     rows.sort(key=lambda r: (r.id, r.toxic, r.text))
-    words = [word_buckets(r.text) for r in rows]
-    truth = np.array([r.toxic for r in rows], np.float32)
-    aside = np.array([zlib.crc32(f"aside {r.id}".encode()) % 5 == 0 for r in rows], bool)
-    train = np.flatnonzero(~aside)
-    if not len(train):
+    if not rows:
         model.constant = share
         return model
-    model.fit([words[i] for i in train], truth[train], share)
-    test = np.flatnonzero(aside)
-    model.calibrate(model.scores([words[i] for i in test]), truth[test], [rows[i].lang for i in test])
+    model.fit([word_buckets(r.text) for r in rows], np.array([r.toxic for r in rows], np.float32), share)
     return model
 
 
