@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample whose sources, languages and topics have their target shares of tokens."""
-    return mixing.mix_documents(docs).filter("sampled").select("row.*")
+    """A sample of three quarters of all tokens whose sources, languages and topics have their target shares."""
+    return mixing.mix_documents(docs, keep=0.75).filter("sampled").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelwords.session import new_run_dir
@@ -55,7 +55,26 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     )
 
 
-def fit_margins(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def reachable_targets(cells: DataFrame, margin: str, target: DataFrame, keep: float) -> DataFrame:
+    """``target`` for a sample of the share ``keep`` of all tokens, which no level can exceed with what it has.
+
+    Levels with too few tokens give all of them; the others share the rest in proportion to their targets.
+    """
+    levels = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).crossJoin(cells.agg(F.sum("tokens").alias("total")))
+    levels = levels.select(margin, (F.col("tokens") / F.col("total") / keep).alias("most"))
+    levels = levels.join(target.filter("target > 0"), margin, "right").withColumn("most", F.coalesce("most", F.lit(0.0)))
+    # From the scarcest level on: what is left for this level and the more plentiful ones, over their targets.
+    # That rises while levels are too small and falls after, so its maximum scales all others.
+    order = Window.orderBy(F.col("most") / F.col("target"), margin)
+    given = F.coalesce(F.sum("most").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    rest = F.sum("target").over(order.rowsBetween(0, Window.unboundedFollowing))
+    levels = levels.withColumn("rate", (F.sum("target").over(Window.partitionBy()) - given) / rest)
+    levels = levels.crossJoin(levels.agg(F.max("rate").alias("scale")))
+    found = levels.select(margin, F.least("most", F.col("target") * F.col("scale")).alias("target"))
+    return found.filter("target > 0").unionByName(target.filter("target = 0").select(margin, "target"))
+
+
+def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = None) -> DataFrame:
     """Add ``weight`` to ``cells`` so that its sums over each margin match the targets.
 
     ``cells`` has the margins and ``tokens``; ``targets`` maps each margin to a table of
@@ -63,17 +82,21 @@ def fit_margins(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     scaled to its targets, until all margins hold. Levels without a target keep
     what they weigh. ``deviation`` is the largest relative distance from a target
     that was left.
+
+    With ``keep``, no cell weighs more than all its tokens do in a sample of that share
+    of all tokens; the other cells are fitted to make up for it.
     """
     folder = new_run_dir(cells.sparkSession, "margins")
     total = cells.agg(F.sum("tokens").alias("total"))
     cells = cells.crossJoin(total).withColumn("weight", F.col("tokens") / F.col("total")).drop("total")
+    cells = cells.withColumn("most", F.col("weight") / keep if keep else F.lit(float("inf")))
     for turn in range(MAX_ROUNDS):
         moves = []
         for margin, target in targets.items():
             sums = cells.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
             scale = sums.select(margin, (F.col("target") / F.col("sum")).alias("scale"))
             cells = cells.join(scale, margin, "left").withColumn("scale", F.coalesce("scale", F.lit(1.0)))
-            cells = cells.withColumn("weight", F.col("weight") * F.col("scale"))
+            cells = cells.withColumn("weight", F.least("most", F.col("weight") * F.col("scale")))
             cells = cells.withColumnRenamed("scale", f"move_{margin}")
             moves.append(f"move_{margin}")
         cells = save_stage(cells, f"{folder}/{turn}")
@@ -82,7 +105,7 @@ def fit_margins(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         cells = cells.drop(*moves)
         if left is None or left <= TOLERANCE:
             break
-    return cells.withColumn("deviation", F.lit(left).cast("double"))
+    return cells.drop("most").withColumn("deviation", F.lit(left).cast("double"))
 
 
 def mix_documents(
@@ -94,16 +117,18 @@ def mix_documents(
     source_col: str = "source",
     lang_col: str = "lang",
     topics: dict[str, str] | None = None,
+    keep: float = 0.5,
 ) -> DataFrame:
     """Give every document its probability under the target mix, and sample by it.
 
     Returns ``row`` (the whole input row), ``source``, ``lang``, ``topic``, ``tokens``,
-    ``probability`` and ``sampled``. ``targets`` maps ``source``, ``lang`` and ``topic`` to
+    ``probability``, ``sampled`` and ``shortfall``. ``targets`` maps ``source``, ``lang`` and ``topic`` to
     tables of target shares; a number stands for natural shares raised to that power.
 
-    A cell's probability is its fitted weight over its share of tokens, scaled so that
-    the largest is one: the sample has the target mix in expectation and is as large
-    as it can be without repeating documents. Whether a document is drawn depends on
+    The sample has the share ``keep`` of all tokens in expectation. A cell's probability is
+    its fitted weight in the sample over its tokens, at most one. A level with too few tokens
+    for its target gives all of them and leaves the others as they are; ``shortfall`` tells for the
+    document's ``source``, ``lang`` and ``topic`` what share of the target is missing. Whether a document is drawn depends on
     its id, its text and the seed alone, so a task that runs twice draws the same.
     Null source or language is a level of its own, "(none)"; a null text counts as empty.
     """
@@ -123,11 +148,19 @@ def mix_documents(
     if not isinstance(targets, dict):
         # Saved, since every round of the fit reads them.
         targets = {m: save_stage(tempered_targets(cells, m, targets), f"{folder}/{m}") for m in margins}
-    fitted = fit_margins(cells, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    rates = fitted.crossJoin(fitted.agg(F.max("ratio").alias("most")))
-    rates = rates.select(*margins, (F.col("ratio") / F.col("most")).alias("probability"))
+    reachable = {m: save_stage(reachable_targets(cells, m, t, keep), f"{folder}/reachable-{m}") for m, t in targets.items()}
+    rates = fit_margins(cells, reachable, keep).crossJoin(cells.agg(F.sum("tokens").alias("total")))
+    rates = rates.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * keep * F.col("total") / F.col("tokens")))
+    missing = []
+    for m in margins:
+        if m in targets:
+            sums = rates.groupBy(m).agg(F.sum("weight").alias("sum")).join(targets[m].filter("target > 0"), m)
+            sums = sums.select(m, F.greatest(F.lit(0.0), 1 - F.col("sum") / F.col("target")).alias(f"missing_{m}"))
+            rates = rates.join(sums, m, "left")
+        missing.append(F.coalesce(f"missing_{m}" if m in targets else F.lit(0.0), F.lit(0.0)).alias(m))
+    rates = save_stage(rates.select(*margins, "probability", F.struct(*missing).alias("shortfall")), f"{folder}/rates")
     # 53 bits of the hash as a number from 0 up to 1.
     drawn = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     return rows.join(rates, margins).select(
-        "row", *margins, "tokens", "probability", (drawn < F.col("probability")).alias("sampled")
+        "row", *margins, "tokens", "probability", (drawn < F.col("probability")).alias("sampled"), "shortfall"
     )

@@ -15,10 +15,10 @@ from pixelwords.sources.tables import read_table
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability under tempered source, language and topic shares, and the draw."""
-    mixed = mixing.mix_documents(read_table(spark, folder, "documents"))
+    """Every document's probability under tempered source, language and topic shares, the draw, and what rare levels lack."""
+    mixed = mixing.mix_documents(read_table(spark, folder, "documents"), keep=0.75)
     return mixed.select(
-        F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled"
+        F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled", "shortfall"
     )
 
 
