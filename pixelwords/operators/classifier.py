@@ -41,7 +41,7 @@ class _KnnParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCo
         Params._dummy(), "method", "exact or partitioned search", typeConverter=TypeConverters.toString
     )
     cells = Param(Params._dummy(), "cells", "cells of the partitioned search (0: derived)", TypeConverters.toInt)
-    probes = Param(Params._dummy(), "probes", "cells each query visits at least", TypeConverters.toInt)
+    probes = Param(Params._dummy(), "probes", "cells each query visits at least (0: derived)", TypeConverters.toInt)
     excludeSelf = Param(
         Params._dummy(), "excludeSelf", "never use a row as its own neighbour", TypeConverters.toBoolean
     )
@@ -56,7 +56,7 @@ class _KnnParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCo
             idCol="image",
             method="exact",
             cells=0,
-            probes=3,
+            probes=0,
             excludeSelf=False,
             sizeTies=True,
             featuresCol="features",
@@ -139,7 +139,7 @@ class KnnClassificationModel(Model, _KnnParams, MLWritable, MLReadable):
         )
         if self.getOrDefault("method") == "partitioned":
             cells = self.getOrDefault("cells") or None
-            near = knn_join_partitioned(queries, corpus, k, cells=cells, probes=self.getOrDefault("probes"), **common)
+            near = knn_join_partitioned(queries, corpus, k, cells=cells, probes=self.getOrDefault("probes") or None, **common)
         else:
             near = knn_join(queries, corpus, k, **common)
         outputs = [self.getPredictionCol(), self.getRawPredictionCol(), self.getProbabilityCol()]

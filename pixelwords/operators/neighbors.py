@@ -35,6 +35,10 @@ BLOCK_ROWS = 2048
 #: Most pivots that are shipped to every task by the partitioned search.
 MAX_PIVOTS = 1 << 14
 
+#: Share of all cells that a query visits, and the least number, unless told otherwise. A share,
+#: since recall falls where more and smaller cells are visited by the same number.
+PROBE_SHARE, LEAST_PROBES = 1 / 3, 3
+
 #: Largest corpus (rows x dimensions x 8 bytes) that exact search broadcasts
 #: instead of joining block by block.
 BROADCAST_BYTES = 32 << 20
@@ -270,7 +274,7 @@ def knn_join_partitioned(
     corpus_id: str = "image",
     features: str = "features",
     cells: int | None = None,
-    probes: int = 3,
+    probes: int | None = None,
     seed: str = "pivots",
     exclude_self: bool = False,
     carry: list[str] | None = None,
@@ -280,7 +284,8 @@ def knn_join_partitioned(
 
     Pivots are the corpus rows with the smallest seeded hash of their id, so
     the result is repeatable. Every corpus row joins the cell of its nearest
-    pivot; every query visits its ``probes`` nearest cells, and more cells when
+    pivot; every query visits its ``probes`` nearest cells (by default the share
+    ``PROBE_SHARE`` of all cells), and more cells when
     those hold fewer than k rows, so each query gets min(k, corpus size) rows.
     Distances are exact; recall depends on ``cells`` and ``probes``; probing all
     cells gives the exact answer.
@@ -298,6 +303,8 @@ def knn_join_partitioned(
     pivot_rows = c.orderBy(seeded_hash(seed, "neighbor"), "neighbor").select("_cv").limit(cells).collect()
     pivots = stack_vectors([r[0] for r in pivot_rows])
     n_pivots = pivots.shape[0]
+    if probes is None:
+        probes = max(LEAST_PROBES, math.ceil(n_pivots * PROBE_SHARE))
 
     def to_cell(batches):
         for pdf in batches:

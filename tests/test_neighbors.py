@@ -73,6 +73,17 @@ def test_partitioned_search_probing_every_cell_is_exact(spark):
     assert set(counts.values()) == {3}
 
 
+def test_partitioned_search_recall_with_many_cells(spark):
+    rng = np.random.default_rng(6)
+    vecs = rng.normal(size=(2000, 12))
+    rows = [(f"c{i:04d}", [float(x) for x in v]) for i, v in enumerate(vecs)]
+    corpus = spark.createDataFrame(rows, "image string, features array<double>")
+    queries = corpus.filter("image < 'c0100'")
+    got = {(r.query, r.neighbor) for r in knn_join_partitioned(queries, corpus, 5, cells=60).collect()}
+    want = {(r.query, r.neighbor) for r in knn_join(queries, corpus, 5).collect()}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_radius_pairs(spark):
     rng = np.random.default_rng(9)
     df, rows = _table(spark, rng, 30, 3, "p", dup=6)
