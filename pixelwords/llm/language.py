@@ -17,6 +17,9 @@ from pixelwords.sources.tables import save_stage
 MAX_PER_LANGUAGE = 500
 MAX_TRAIN_CHARS = 20_000
 
+#: Languages that the text model can hold.
+MAX_LANGUAGES = 1000
+
 #: Buckets of hashed byte trigrams; overlapping trigrams repeat evidence, so each counts a third.
 BUCKETS = 1 << 16
 TRIGRAM_SHARE = 1 / 3
@@ -37,11 +40,14 @@ def trigrams(text: str) -> np.ndarray:
 def train_text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and log-probabilities of each trigram bucket in each of them.
 
-    Learns from a bounded sample by hash of rows that name their language.
+    Learns from a bounded sample by hash of rows that name their language, and refuses
+    more than ``MAX_LANGUAGES`` of them.
     """
     rows = docs.select(F.substring(text_col, 1, MAX_TRAIN_CHARS).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
-    langs = sorted(r[0] for r in rows.select("lang").distinct().limit(1000).collect())
+    langs = sorted(r[0] for r in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
+    if len(langs) > MAX_LANGUAGES:
+        raise ValueError(f"column {lang_col} has more than {MAX_LANGUAGES} languages")
     counts = np.ones((BUCKETS, max(1, len(langs))))
     for i, lang in enumerate(langs):
         mine, key = rows.filter(F.col("lang") == lang), F.xxhash64("text")
