@@ -24,7 +24,7 @@ SAMPLE, BLOCK = 20_000, 20_000
 class Forest:
     """Complete binary trees; each node splits by a direction between two sample vectors at their median."""
 
-    def __init__(self, sample: np.ndarray, trees: int = TREES, depth: int = DEPTH, seed: int = 0):
+    def __init__(self, sample: np.ndarray, ids: list[int], k: int, trees: int = TREES, depth: int = DEPTH, seed: int = 0):
         draw, self.depth = np.random.default_rng(seed), depth
         self.nodes, width = 2**depth - 1, sample.shape[1]
         self.directions = draw.normal(size=(trees, self.nodes, width)) / np.sqrt(width)
@@ -43,6 +43,12 @@ class Forest:
                     along = sample[here] @ self.directions[tree, node]
                 right = along > self.cuts[tree, node]
                 members[2 * node + 1], members[2 * node + 2] = here[~right], here[right]
+        # Of each leaf, as many sample rows as tell whether it holds k rows besides the query.
+        self.k, self.known = k, [set() for _ in range(trees * (self.nodes + 1))]
+        for i, own in zip(ids, self.leaves(sample).tolist()):
+            for leaf in own:
+                if len(self.known[leaf]) <= k:
+                    self.known[leaf].add(i)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree, numbered through all trees."""
@@ -55,14 +61,15 @@ class Forest:
             found.append(node - self.nodes + tree * (self.nodes + 1))
         return np.stack(found, axis=1)
 
-    def probe(self, vector: np.ndarray, probes: int = PROBES) -> list[int]:
-        """The most promising leaves, from one queue for all trees.
+    def probe(self, vector: np.ndarray, own_id: int, probes: int = PROBES) -> list[int]:
+        """The most promising leaves, from one queue for all trees; more than ``probes`` while they hold under k other rows.
 
         The queue is ordered by how far the query is on the wrong side of any split on the way.
         """
         margins = self.directions @ vector - self.cuts
         queue, found = [(0.0, tree, 0) for tree in range(len(margins))], []
-        while queue and len(found) < probes:
+        others: set[int] = set()
+        while queue and (len(found) < probes or len(others) < self.k):
             far, tree, node = heapq.heappop(queue)
             while node < self.nodes:
                 margin = margins[tree, node]
@@ -70,6 +77,8 @@ class Forest:
                 heapq.heappush(queue, (max(far, abs(margin)), tree, 4 * node + 3 - near))
                 node = near
             found.append(node - self.nodes + tree * (self.nodes + 1))
+            if len(others) < self.k:
+                others |= self.known[found[-1]] - {own_id}
         return found
 
 
@@ -124,12 +133,12 @@ def search_nearest(
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.filter(F.col("size") == usual["size"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("values").toArrow()["values"].to_pylist()
-    sample = np.array(sample)
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "values").toArrow()
+    ids, sample = sample["id"].to_pylist(), np.array(sample["values"].to_pylist())
     scale = np.abs(sample).max(axis=1, keepdims=True)
     sample = sample / scale
     forest = spark.sparkContext.broadcast(
-        Forest(sample / np.linalg.norm(sample, axis=1, keepdims=True), trees, depth)
+        Forest(sample / np.linalg.norm(sample, axis=1, keepdims=True), ids, k, trees, depth)
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +154,7 @@ def search_nearest(
                 out = [(leaf, False, i, v.tobytes()) for i, v, own in zip(ids, found, forest.value.leaves(unit)) for leaf in own.tolist()]
                 for i, v, u, ask in zip(ids, found, unit, asks):
                     if ask:
-                        out += [(leaf, True, i, v.tobytes()) for leaf in forest.value.probe(u, probes)]
+                        out += [(leaf, True, i, v.tobytes()) for leaf in forest.value.probe(u, i, probes)]
                 types = [pa.int32(), pa.bool_(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), types)], ["leaf", "asks", "id", "vector"]
