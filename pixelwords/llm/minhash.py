@@ -26,8 +26,8 @@ BANDS, ROWS = 25, 4
 #: expected, and fewer than these occur with a probability under 1e-8.
 LEAST_EQUAL = 62
 
-#: Members of a bucket that are compared with each other in one task.
-BLOCK = 1000
+#: Sets that are compared with as many others in one task, their shingles together, and different ones looked at at a time.
+BLOCK, BLOCK_SHINGLES, WIDTH = 1000, 1_000_000, 4096
 
 #: Shingles that are hashed at a time.
 CHUNK = 32_768
@@ -128,93 +128,140 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def _near_in_size(a: str, b: str, similarity: int):
-    """Sets whose sizes differ more can't be similar enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
+def texts_of(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``set`` and the ``text`` that stands for it; ``sets`` names its document and the hash of its text."""
+    rows = _texts(docs, id_col, text_col)
+    sets = sets.select("set", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    same = rows["doc_id"].eqNullSafe(F.col("_id")) & (rows["text_hash"] == F.col("_hash"))
+    return rows.join(sets, same).select("set", "text").dropDuplicates(["set"])
 
 
-def hub_pairs(members: DataFrame, similarity: int) -> DataFrame:
+def hub_pairs(members: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of each member of a bucket with the member that meets the most others over all buckets.
 
     Of copies that all differ somewhere, the text they were made from meets most, and
     is near to all of them, so these few pairs connect most of what belongs together.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met"))
-    meets = members.join(sizes, "bucket").groupBy("set").agg(F.sum("met").alias("meets"))
-    known = members.join(meets, "set")
-    hub = F.max(F.struct("meets", (-F.col("set")).alias("set"), "n_shingles")).alias("hub")
-    known = known.join(known.groupBy("bucket").agg(hub), "bucket").filter(F.col("set") != -F.col("hub.set"))
-    known = known.filter(_near_in_size("n_shingles", "hub.n_shingles", similarity))
-    return known.select(F.col("set").alias("a"), (-F.col("hub.set")).alias("b")).distinct()
+    known = join_spread(members, sizes, ["bucket"], "set")
+    known = known.join(known.groupBy("set").agg(F.sum("met").alias("meets")), "set")
+    hubs = known.groupBy("bucket").agg(F.max(F.struct("meets", (-F.col("set")).alias("minus"))).alias("hub"))
+    pairs = join_spread(known.select("bucket", "set"), hubs, ["bucket"], "set")
+    return pairs.select(F.col("set").alias("a"), (-F.col("hub.minus")).alias("b")).filter("a != b").distinct()
 
 
-def other_pairs(members: DataFrame, groups: DataFrame, minima_of: DataFrame, similarity: int) -> DataFrame:
-    """All pairs of a bucket that are not connected yet and have enough equal minima.
+def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` with at least ``LEAST_EQUAL`` equal minima."""
 
-    A bucket is cut into blocks of about ``BLOCK`` members, and every two blocks meet
-    in one task of their own.
-    """
-    members = members.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    sizes = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    sizes = sizes.filter("low != high").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    opened = members.join(sizes, "bucket").join(minima_of, "set")
-    opened = opened.withColumn("mine", F.pmod(F.xxhash64("set"), F.col("blocks")))
-    opened = opened.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    opened = opened.select(
-        "bucket", F.least("mine", "with").alias("x"), F.greatest("mine", "with").alias("y"), "mine", "set", "component", "n_shingles", "minima"
-    )
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("left", "right")
+            )
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(1) >= LEAST_EQUAL))
 
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        x, y = key[1].as_py(), key[2].as_py()
-        order = np.argsort(table["n_shingles"].to_numpy(), kind="stable")
-        col = lambda name: table[name].to_numpy()[order]
-        sets, parts, sizes, mine = col("set"), col("component"), col("n_shingles"), col("mine")
-        rows = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint32).reshape(len(order), -1)[order]
-        found = [np.zeros((0, 2), np.int64)]
-        last = np.searchsorted(sizes, sizes * 100 // similarity, side="right")
-        for i in range(len(sets)):
-            others = np.arange(i + 1, last[i])
-            others = others[parts[others] != parts[i]]
-            if x != y:
-                others = others[mine[others] != mine[i]]
-            if len(others):
-                others = others[(rows[others] == rows[i]).sum(1) >= LEAST_EQUAL]
-                found.append(np.column_stack([np.full(len(others), sets[i]), sets[others]]))
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs.min(1), "b": pairs.max(1)})
-
-    return opened.groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long").distinct()
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, similarity: int, folder: str) -> DataFrame:
-    """Those of ``pairs`` whose full sets are similar enough.
-
-    ``sets`` names the document that stands for each set. Texts of one set that many
-    pairs need are read by several tasks.
-    """
-    pairs = save_stage(pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(64))), f"{folder}/pairs")
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets, "set")
-    needed = needed.select("set", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["text_hash"] == F.col("_hash"))
-    found = save_stage(texts.join(needed, same).select("set", "text").dropDuplicates(["set"]), f"{folder}/texts")
-    hubs = pairs.select("b", "part").distinct().join(found.select(F.col("set").alias("b"), F.col("text").alias("right")), "b")
-    both = pairs.join(found.select(F.col("set").alias("a"), F.col("text").alias("left")), "a").join(hubs, ["b", "part"])
+    side = lambda key, name: nodes.select(F.col("set").alias(key), F.col("minima").alias(name))
+    both = join_spread(pairs.join(side("a", "left"), "a"), side("b", "right"), ["b"], "a")
+    return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets have ``similarity`` percent of their union in common."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, right = None, None
         for batch in batches:
             keep = []
             for b, one, two in zip(batch["b"].to_pylist(), batch["left"], batch["right"]):
-                if b != before:  # rows come sorted by b out of the join
+                if b != before:  # the join leaves pairs of one b together
                     before, right = b, shingles(two.as_py(), size)
                 left = shingles(one.as_py(), size)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * shared >= similarity * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return save_stage(both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long"), f"{folder}/links")
+    side = lambda key, name: texts.select(F.col("set").alias(key), F.col("text").alias(name))
+    both = join_spread(pairs.join(side("a", "left"), "a"), side("b", "right"), ["b"], "a")
+    return both.select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+
+
+def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of common elements of every set on the left with every set on the right."""
+    found = np.zeros((len(left), len(right)), np.float32)
+    codes = [np.concatenate(side) for side in (left, right)]
+    owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
+    shared = np.intersect1d(*codes)
+    places = [np.searchsorted(shared, c) for c in codes]
+    known = [p < len(shared) for p in places]
+    for side in (0, 1):
+        known[side][known[side]] = shared[places[side][known[side]]] == codes[side][known[side]]
+    for start in range(0, len(shared), WIDTH):
+        tables = []
+        for side, rows in ((0, left), (1, right)):
+            here = known[side] & (places[side] >= start) & (places[side] < start + WIDTH)
+            table = np.zeros((len(rows), min(WIDTH, len(shared) - start)), np.float32)
+            table[owners[side][here], places[side][here] - start] = 1
+            tables.append(table)
+        found += tables[0] @ tables[1].T
+    return found
+
+
+def family_links(members: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Links between the components of one ``family``, by comparing all sets that are in different ones so far.
+
+    ``members`` has ``set``, ``family``, ``component`` and ``n_shingles``. A family is cut into blocks
+    of bounded size, large components into blocks of their own, and every two blocks
+    that hold more than one component meet in a task of their own. Of the links found
+    there, as many are returned as it takes to connect the same components.
+    """
+    weight = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("weight")
+    parts = members.groupBy("family", "component").agg(weight)
+    parts = parts.withColumn("whole", F.col("weight") >= 0.5)
+    opened = parts.groupBy("family").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(~F.col("whole"), F.col("weight"))).alias("small")
+    )
+    parts = parts.join(opened.filter("n > 1"), "family").select(
+        "component", "whole", F.ceil(F.when(F.col("whole"), F.col("weight")).otherwise(F.col("small"))).alias("blocks")
+    )
+    rows = join_spread(members, parts, ["component"], "set").filter("blocks is not null")
+    dealt = F.pmod(F.xxhash64(F.when(F.col("whole"), F.col("set")).otherwise(F.col("component"))), F.col("blocks"))
+    only = F.when(F.col("whole"), F.col("component")).otherwise(F.lit(-1)).alias("only")
+    rows = rows.select("family", "set", "component", F.struct(only, dealt.alias("number")).alias("block"))
+    blocks = rows.select("family", "block").distinct()
+    meet = blocks.withColumnRenamed("block", "x").join(blocks.withColumnRenamed("block", "y"), "family")
+    meet = meet.filter("x <= y and (x.only != y.only or x.only = -1)")
+    rows = rows.join(texts, "set")
+    sides = [
+        rows.join(meet.withColumn("block", F.col(side)).filter(keep), ["family", "block"]).withColumn("right", F.lit(side == "y"))
+        for side, keep in (("x", "true"), ("y", "x != y"))
+    ]
+
+    def compare(table: pa.Table) -> pa.Table:
+        parts = table["component"].to_numpy()
+        sets = [shingles(t.as_py(), size) for t in table["text"]]
+        right = np.flatnonzero(table["right"].to_numpy())
+        left = np.flatnonzero(~table["right"].to_numpy())
+        right = right if len(right) else left  # a block that meets itself
+        sizes = np.array([len(s) for s in sets], np.float32)
+        common = common_sizes([sets[i] for i in left], [sets[i] for i in right])
+        linked = 100 * common >= similarity * (sizes[left][:, None] + sizes[right] - common)
+        linked &= parts[left][:, None] != parts[right]
+        a, b = np.nonzero(linked)
+        a, b, head = left[a], right[b], np.arange(len(parts))
+        while True:  # the smallest place that links lead to
+            low = np.minimum(head[a], head[b])
+            new = head.copy()
+            np.minimum.at(new, a, low)
+            np.minimum.at(new, b, low)
+            if (new == head).all():
+                break
+            head = new
+        moved = np.flatnonzero(head != np.arange(len(parts)))
+        pairs = np.unique(np.column_stack([parts[moved], parts[head[moved]]]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    both = sides[0].unionByName(sides[1]).select("family", "x", "y", "component", "text", "right")
+    return both.groupBy("family", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -226,7 +273,8 @@ def near_duplicates(
     ``similarity`` percent of their union in common; ``component_id`` is the smallest
     id reachable over links. Documents with equal sets are one node. Sets that agree
     in a band of minima meet in a bucket. First each member is compared with the
-    best-connected one of its bucket; then all that these links leave apart.
+    best-connected one of its bucket; then all sets that these links leave apart are
+    compared in blocks.
 
     Documents without words, null texts included, are linked with nothing. A
     component whose rows all lack an id has a null ``component_id``; a row without
@@ -241,11 +289,18 @@ def near_duplicates(
     members = nodes.select("set", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = save_stage(members.join(shared, "bucket"), f"{folder}/members")
-    texts = _texts(docs, id_col, text_col)
-    links = confirmed(hub_pairs(members, similarity), nodes, texts, size, similarity, f"{folder}/hubs")
-    rest = other_pairs(members, components(links).withColumnRenamed("node", "set"), nodes.select("set", "minima"), similarity)
-    links = links.union(confirmed(rest, nodes, texts, size, similarity, f"{folder}/rest"))
-    groups = components(links).withColumnRenamed("node", "set")
+    met = members.select("set", "n_shingles").distinct()
+    texts = save_stage(texts_of(docs, nodes.join(met.select("set"), "set"), id_col, text_col), f"{folder}/texts")
+    pairs = save_stage(hub_pairs(members), f"{folder}/pairs")
+    links = save_stage(confirmed(likely(pairs, nodes), texts, size, similarity), f"{folder}/links")
+    # Whoever meets in a bucket is in one family, however unlike the pairs are.
+    families = components(pairs).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    families = met.join(families, "set").join(components(links).withColumnRenamed("node", "set"), "set", "left")
+    families = save_stage(families.withColumn("component", F.coalesce("component", "set")), f"{folder}/families")
+    rest = save_stage(family_links(families, texts, size, similarity), f"{folder}/rest")
+    merged = components(rest).withColumnsRenamed({"component": "whole", "node": "component"})
+    groups = families.select("set", "component").join(merged, "component", "left")
+    groups = groups.select("set", F.coalesce("whole", "component").alias("component"))
     sets = sets.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     heads = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
     sets = sets.join(heads, "component").select("one", "two", "n_shingles", "component_id")
