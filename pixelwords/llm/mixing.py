@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pixelwords.session import new_run_dir
 from pixelwords.sources.tables import save_stage
 
-#: The fit ends when no margin is further from its target than this share of it, or after so
-#: many rounds: targets that contradict each other can't all be met.
+#: The fit ends when no margin is further from its target than this share of it, or when a round moves
+#: less than STILL of all weight: targets that contradict each other can't all be met.
 TOLERANCE = 1e-4
-MAX_ROUNDS = 50
+STILL = 1e-6
 
 #: Topics by words that mark them, first match first; all other texts are "general".
 TOPICS = {
     "legal": r"(?i)licen[sc]e|copyright|warranty",
-    "access": r"(?i)password|secret|api[_ -]?key|@",
+    "access": r"(?i)password|secret|api[_ -]?key",
+    "contact": r"\w@\w",
 }
 
 
@@ -58,7 +59,8 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
 def reachable_targets(cells: DataFrame, margin: str, target: DataFrame, keep: float) -> DataFrame:
     """``target`` for a sample of the share ``keep`` of all tokens, which no level can exceed with what it has.
 
-    Levels with too few tokens give all of them; the others share the rest in proportion to their targets.
+    Levels with too few tokens give all of them, which ``full`` marks; the others share the rest in
+    proportion to their targets.
     """
     levels = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).crossJoin(cells.agg(F.sum("tokens").alias("total")))
     levels = levels.select(margin, (F.col("tokens") / F.col("total") / keep).alias("most"))
@@ -70,8 +72,9 @@ def reachable_targets(cells: DataFrame, margin: str, target: DataFrame, keep: fl
     rest = F.sum("target").over(order.rowsBetween(0, Window.unboundedFollowing))
     levels = levels.withColumn("rate", (F.sum("target").over(Window.partitionBy()) - given) / rest)
     levels = levels.crossJoin(levels.agg(F.max("rate").alias("scale")))
-    found = levels.select(margin, F.least("most", F.col("target") * F.col("scale")).alias("target"))
-    return found.filter("target > 0").unionByName(target.filter("target = 0").select(margin, "target"))
+    levels = levels.withColumn("asked", F.col("target") * F.col("scale"))
+    found = levels.select(margin, F.least("most", "asked").alias("target"), (F.col("most") <= F.col("asked")).alias("full"))
+    return found.filter("target > 0").unionByName(target.filter("target = 0").select(margin, "target", F.lit(False).alias("full")))
 
 
 def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = None) -> DataFrame:
@@ -81,31 +84,45 @@ def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], keep: float | N
     its levels and their ``target`` shares. In turn for each margin, weights are
     scaled to its targets, until all margins hold. Levels without a target keep
     what they weigh. ``deviation`` is the largest relative distance from a target
-    that was left.
+    that was left; it is over ``TOLERANCE`` only where targets contradict each other.
 
     With ``keep``, no cell weighs more than all its tokens do in a sample of that share
-    of all tokens; the other cells are fitted to make up for it.
+    of all tokens, and the targets come from :func:`reachable_targets`. Cells of a level
+    that gives all it has get their full weight first, and only the others are fitted,
+    to what is then left of the targets.
     """
     folder = new_run_dir(cells.sparkSession, "margins")
     total = cells.agg(F.sum("tokens").alias("total"))
     cells = cells.crossJoin(total).withColumn("weight", F.col("tokens") / F.col("total")).drop("total")
     cells = cells.withColumn("most", F.col("weight") / keep if keep else F.lit(float("inf")))
-    for turn in range(MAX_ROUNDS):
-        moves = []
-        for margin, target in targets.items():
-            sums = cells.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
-            scale = sums.select(margin, (F.col("target") / F.col("sum")).alias("scale"))
-            cells = cells.join(scale, margin, "left").withColumn("scale", F.coalesce("scale", F.lit(1.0)))
-            cells = cells.withColumn("weight", F.least("most", F.col("weight") * F.col("scale")))
-            cells = cells.withColumnRenamed("scale", f"move_{margin}")
+    fixed = F.lit(False)
+    for margin, target in targets.items() if keep else ():
+        cells = cells.join(target.select(margin, F.col("full").alias(f"full_{margin}")), margin, "left")
+        fixed = fixed | F.coalesce(f"full_{margin}", F.lit(False))
+    cells = cells.withColumn("fixed", fixed).drop(*(f"full_{m}" for m in targets))
+    cells = save_stage(cells.withColumn("weight", F.when(F.col("fixed"), F.col("most")).otherwise(F.col("weight"))), f"{folder}/start")
+    given, free = cells.filter("fixed"), cells.filter("not fixed")
+    rest = {}
+    for margin, target in targets.items():
+        taken = given.groupBy(margin).agg(F.sum("weight").alias("taken"))
+        left = F.greatest(F.lit(0.0), F.col("target") - F.coalesce("taken", F.lit(0.0)))
+        rest[margin] = save_stage(target.join(taken, margin, "left").select(margin, left.alias("target")), f"{folder}/{margin}")
+    turn = 0
+    while True:
+        start, moves = free.withColumn("before", F.col("weight")), []
+        for margin, target in rest.items():
+            sums = start.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
+            scale = sums.select(margin, F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).alias(f"move_{margin}"))
+            start = start.join(scale, margin, "left").withColumn(f"move_{margin}", F.coalesce(f"move_{margin}", F.lit(1.0)))
+            start = start.withColumn("weight", F.least("most", F.col("weight") * F.col(f"move_{margin}")))
             moves.append(f"move_{margin}")
-        cells = save_stage(cells, f"{folder}/{turn}")
+        free, turn = save_stage(start, f"{folder}/{turn}"), turn + 1
         furthest = F.max(F.greatest(F.lit(0.0), *(F.abs(F.col(m) - 1) for m in moves)))
-        left = cells.agg(furthest).first()[0]
-        cells = cells.drop(*moves)
-        if left is None or left <= TOLERANCE:
+        left, moved = free.agg(furthest, F.sum(F.abs(F.col("weight") - F.col("before")))).first()
+        free = free.drop("before", *moves)
+        if left is None or left <= TOLERANCE or moved <= STILL:
             break
-    return cells.drop("most").withColumn("deviation", F.lit(left).cast("double"))
+    return given.unionByName(free).drop("most", "fixed").withColumn("deviation", F.lit(left or 0.0))
 
 
 def mix_documents(
@@ -122,7 +139,7 @@ def mix_documents(
     """Give every document its probability under the target mix, and sample by it.
 
     Returns ``row`` (the whole input row), ``source``, ``lang``, ``topic``, ``tokens``,
-    ``probability``, ``sampled`` and ``shortfall``. ``targets`` maps ``source``, ``lang`` and ``topic`` to
+    ``probability``, ``sampled``, ``shortfall`` and ``deviation`` (see :func:`fit_margins`). ``targets`` maps ``source``, ``lang`` and ``topic`` to
     tables of target shares; a number stands for natural shares raised to that power.
 
     The sample has the share ``keep`` of all tokens in expectation. A cell's probability is
@@ -158,9 +175,9 @@ def mix_documents(
             sums = sums.select(m, F.greatest(F.lit(0.0), 1 - F.col("sum") / F.col("target")).alias(f"missing_{m}"))
             rates = rates.join(sums, m, "left")
         missing.append(F.coalesce(f"missing_{m}" if m in targets else F.lit(0.0), F.lit(0.0)).alias(m))
-    rates = save_stage(rates.select(*margins, "probability", F.struct(*missing).alias("shortfall")), f"{folder}/rates")
+    rates = save_stage(rates.select(*margins, "probability", F.struct(*missing).alias("shortfall"), "deviation"), f"{folder}/rates")
     # 53 bits of the hash as a number from 0 up to 1.
     drawn = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     return rows.join(rates, margins).select(
-        "row", *margins, "tokens", "probability", (drawn < F.col("probability")).alias("sampled"), "shortfall"
+        "row", *margins, "tokens", "probability", (drawn < F.col("probability")).alias("sampled"), "shortfall", "deviation"
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ PIECES = (
 )
 
 
-@lru_cache(maxsize=2)
 def combinations(classes: int) -> np.ndarray:
     """All ways to fill a window of ``classes`` units with one to three lengths, as rows (0: unused), ascending."""
     found = [(0, 0, classes)]
@@ -77,16 +75,21 @@ def solve_counts(combos: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return counts
 
 
-def plan(lengths: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
+def units(window: int) -> tuple[int, int]:
+    """Tokens in a unit of length, and units in a window."""
+    unit = max(1, window // CLASSES)
+    return unit, window // unit
+
+
+def plan(lengths: np.ndarray, window: int, combos: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Sequences as lists of (document, start, length) for documents of these lengths.
 
     Full windows of a document stand alone. What is left of it falls into a length
     class, rounded up; combinations of classes that fill the window are repeated as
-    often as the solved counts say and the pieces allow. Pieces left over are laid
+    often as the solved counts say and the pieces allow. ``combos`` lists them. Pieces left over are laid
     end to end, longest first, and cut where a window is full.
     """
-    unit = max(1, window // CLASSES)
-    classes = window // unit
+    unit, classes = units(window)
     sequences = [
         [(doc, start, window)]
         for doc in np.flatnonzero(lengths >= window).tolist()
@@ -97,7 +100,6 @@ def plan(lengths: np.ndarray, window: int) -> list[list[tuple[int, int, int]]]:
     waiting = [[] for _ in range(classes + 1)]
     for doc in np.flatnonzero(kind).tolist():
         waiting[kind[doc]].append(doc)
-    combos = combinations(classes)
     counts = solve_counts(combos, np.array([len(w) for w in waiting]))
     piece = lambda doc: (doc, int(lengths[doc] - rest[doc]), int(rest[doc]))
     for c in np.argsort(-counts, kind="stable")[: int((counts > 0).sum())]:
@@ -143,12 +145,13 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, sequence = encoder(), TaskContext.get().partitionId() << 32
         docs_here, texts, held = [], [], 0
+        combos = combinations(units(window)[1])
 
         def block() -> Iterator[pa.RecordBatch]:
             nonlocal sequence, held
             lengths = np.array([len(t) // 4 for t in texts])
             rows = []
-            for pieces in plan(lengths, window):
+            for pieces in plan(lengths, window, combos):
                 offset = 0
                 for doc, start, length in pieces:
                     ids = texts[doc][4 * start : 4 * (start + length)]

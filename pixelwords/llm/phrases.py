@@ -123,6 +123,8 @@ def survivors(docs: DataFrame, least: int, partitions: int) -> np.ndarray:
                 more = counts[a:b][~once].astype(np.uint32)
                 rows.append((part, int(counts[a:b].sum()), None, None, None))
                 rows.append((part, None, low[a:b][once].tobytes(), low[a:b][~once].tobytes(), more.tobytes()))
+            if not rows:
+                continue
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()])],
                 ["part", "mass", "once", "more", "counts"],

@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelwords.llm import codes, exact, forest, language, mixing, packing, passages, simhash, toxicity, warc
+from pixelwords.llm import (
+    alignment,
+    codes,
+    exact,
+    forest,
+    language,
+    minhash,
+    mixing,
+    packing,
+    passages,
+    phrases,
+    simhash,
+    toxicity,
+    warc,
+)
 from pixelwords.llm.tokens import vocabulary_path
 from pixelwords.sources.tables import read_table
 
@@ -18,7 +32,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under tempered source, language and topic shares, the draw, and what rare levels lack."""
     mixed = mixing.mix_documents(read_table(spark, folder, "documents"), keep=0.75)
     return mixed.select(
-        F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled", "shortfall"
+        F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled", "shortfall", "deviation"
     )
 
 
@@ -78,3 +92,19 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that any two documents have in common."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.phrases(read_table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    left, right = vocabulary_path(name=alignment.LEFT), vocabulary_path(name=alignment.RIGHT)
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), left, right)
+
+
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 percent of their three-word sequences."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from pixelwords.llm.memory import kept
+
 #: Name of the vocabulary file (lower-case BPE with word ends) and the id that ends a document.
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -18,12 +20,12 @@ END_ID = 2
 REMEMBERED = 600_000
 
 #: Documents whose new words are looked up together.
-TOGETHER = 100
+TOGETHER = 500
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class WordEncoder:
@@ -45,11 +47,11 @@ class WordEncoder:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
         self.end = np.array([end_id], "<u4").tobytes()
-        self._forget()
-
-    def _forget(self) -> None:
         marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ("", ".", ",")}
-        self.known: dict[str, bytes] = {m: np.array(ids, "<u4").tobytes() for m, ids in marks.items()}
+        self.marks = {m: np.array(ids, "<u4").tobytes() for m, ids in marks.items()}
+        # Words are remembered in two generations; when the newer one is full, the older one goes.
+        self.known: dict[str, bytes] = dict(self.marks)
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         known, cores, others = self.known, {}, []
@@ -73,17 +75,31 @@ class WordEncoder:
         for word, core in cores.items():
             known[word] = known[core] + (known[word[-1]] if word[-1] in ".," else b"")
 
+    def _recall(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = dict(self.marks), self.known
+        old = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in old)
+        self._learn(words - old)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids with the end id, as little-endian unsigned 32-bit integers."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self.known)
+        found, known, new = [], self.known, []
+        for i, words in enumerate(split):
+            try:
+                found.append(b"".join([known[w] for w in words]) + self.end)
+            except KeyError:
+                found.append(b"")
+                new.append(i)
         if new:
-            if len(self.known) > REMEMBERED:
-                self._forget()
-                new = set().union(*split).difference(self.known)
-            self._learn(new)
-        known = self.known
-        return [b"".join([known[w] for w in words]) + self.end for words in split]
+            self._recall(set().union(*(split[i] for i in new)).difference(known))
+            if known is not self.known:  # a new generation has begun
+                self._recall(set().union(*(split[i] for i in new)).difference(self.known))
+                known = self.known
+            for i in new:
+                found[i] = b"".join([known[w] for w in split[i]]) + self.end
+        return found
 
     def documents(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
         """The id and encoded text of each row of a batch with these two columns."""
@@ -92,10 +108,6 @@ class WordEncoder:
             yield from zip(part.column(0).to_pylist(), self.encode(part.column(1).to_pylist()))
 
 
-#: One encoder per Python worker and vocabulary, kept from task to task.
-_encoders: dict[int, WordEncoder] = {}
-
-
 def encoder_source(spark: SparkSession, path: str, end_id: int = END_ID) -> Callable[[], WordEncoder]:
     """A function for tasks that returns this worker's encoder.
 
@@ -107,10 +119,10 @@ def encoder_source(spark: SparkSession, path: str, end_id: int = END_ID) -> Call
 
     def encoder() -> WordEncoder:
         definition, end = shared.value
-        key = hash((definition, end))
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = WordEncoder(definition, end)
-        return _encoders[key]
+        encoders, key = kept("word encoders"), (hash(definition), end)
+        if key not in encoders:
+            encoders.clear()
+            encoders[key] = WordEncoder(definition, end)
+        return encoders[key]
 
     return encoder

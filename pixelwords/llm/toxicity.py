@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelwords.llm.memory import kept
+
 #: Labelled rows that a model is fitted on: at most so many of each label, none longer than so many characters.
 MAX_PER_LABEL = 3_000
 MAX_TRAIN_CHARS = 50_000
@@ -34,19 +36,18 @@ STEPS = 1000
 CHUNK = 200_000
 REMEMBERED = 500_000
 
-_seen: dict[str, int] = {}
-
 
 def word_buckets(text: str | None) -> np.ndarray:
     """A hashed bucket per word and table; row 0 is padding. Case and outer punctuation don't count."""
     words = (text or "").split()
-    if len(_seen) > REMEMBERED:
-        _seen.clear()
-    for word in set(words).difference(_seen):
+    seen = kept("word buckets")
+    if len(seen) > REMEMBERED:
+        seen.clear()
+    for word in set(words).difference(seen):
         core = word.lower().strip(".,;:!?\"'()[]") or word
         found = (zlib.crc32(part.encode("utf-8", "replace")) for part in (f"1{core}", f"2{core}", *(core[:n] for n in STEMS)))
-        _seen[word] = sum((1 + value % (BUCKETS - 1)) << 16 * t for t, value in enumerate(found))
-    return np.array([_seen[w] for w in words] + [0] * PAD, "<u8").view("<u2").reshape(-1, TABLES)
+        seen[word] = sum((1 + value % (BUCKETS - 1)) << 16 * t for t, value in enumerate(found))
+    return np.array([seen[w] for w in words] + [0] * PAD, "<u8").view("<u2").reshape(-1, TABLES)
 
 
 class ToxicityModel:
