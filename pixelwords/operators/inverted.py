@@ -21,7 +21,7 @@ def shared_word_products(queries: DataFrame, postings: DataFrame) -> DataFrame:
     """
     dealt = postings.withColumn("part", F.pmod(F.xxhash64("image"), F.lit(PARTS)))
     asked = queries.select("query", "cluster", F.col("weight").alias("_asked"))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
     both = dealt.join(asked, ["cluster", "part"])
     return both.groupBy("query", "image").agg(F.sum(F.col("weight") * F.col("_asked")).alias("product"))
 

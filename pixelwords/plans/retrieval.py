@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from pixelwords.functions.columns import trim_space, utc_date
 from pixelwords.operators import duplicates as dup
+from pixelwords.operators.inverted import search_postings
+from pixelwords.operators.keypoints import valid_keypoints
 from pixelwords.operators.neighbors import knn_join
+from pixelwords.operators.vocabulary import assign_words
+from pixelwords.operators.weighting import apply_word_stats, iif, image_count, word_stats
 from pixelwords.plans.common import IMAGE_VECTORS_SQL, Corpus
+from pixelwords.sources.keypoint_text import parse_keypoint_lines
 
 #: Default number of results of a search request without k.
 DEFAULT_K = 10
@@ -101,6 +106,24 @@ def retrieve_similar_images(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(requests, vectors)
 
 
+def search_by_new_images(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` collection images most similar to each image in the keypoint text files.
+
+    New images are weighted by the collection's word statistics and looked up in an inverted
+    index from words to images. Rejected lines and keypoints are saved with a reason.
+    """
+    run = Corpus(spark, folder, "new_images")
+    rows, bad_lines, bad_keypoints = parse_keypoint_lines(run.table("keypoint_lines"))
+    run.save(bad_lines, "rejected_lines")
+    run.save(bad_keypoints, "rejected_keypoints")
+    words = assign_words(valid_keypoints(rows).select("image", "descriptor"), run.vocabulary, distance=None)
+    counts = run.counts()
+    stats = run.save(iif(word_stats(counts), image_count(counts)), "word_stats")
+    asked = apply_word_stats(words, stats).select(F.col("image").alias("query"), "cluster", F.col("cfIif").alias("weight"))
+    postings = run.save(run.weights().select("image", "cluster", F.col("cfIif").alias("weight")), "postings")
+    return search_postings(run.save(asked, "queries"), postings, k)
+
+
 def top_requested_images(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The five most requested query images per UTC day, ties to the smaller path."""
     requests = clean_requests(Corpus(spark, folder).table("search_requests"))

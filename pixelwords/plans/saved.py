@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixelwords.functions.columns import seeded_hash
 from pixelwords.operators import evaluation as ev
 from pixelwords.operators.classifier import (
     KnnClassificationModel,
@@ -14,7 +15,8 @@ from pixelwords.operators.classifier import (
     class_count,
     class_histogram,
 )
-from pixelwords.operators.neighbors import knn_join, vote
+from pixelwords.operators.neighbors import knn_join, knn_join_partitioned, vote
+from pixelwords.operators.tuning import score_search
 from pixelwords.operators.vectors import apply_pca, apply_standardizer, fit_pca, fit_standardizer, l1_normalize
 from pixelwords.plans.common import Corpus
 from pixelwords.plans.textio import SAVED_PAIRS_SQL, saved_vectors
@@ -59,6 +61,26 @@ def _principal(vectors: DataFrame, train: DataFrame) -> DataFrame:
     return apply_pca(vectors, model).withColumn("features", F.slice("features", 1, kept))
 
 
+def tune_partitioned_search(
+    spark: SparkSession, folder: str, cells: tuple[int, ...] = (2, 4, 6, 8), probes: tuple[int, ...] = (1, 2), k: int = 3
+) -> DataFrame:
+    """Scores of the partitioned search for every number of cells and probes, by five-fold cross-validation on train images.
+
+    The chosen settings are then used with all train images, and the predictions of train and test images are saved.
+    """
+    run = Corpus(spark, folder, "search_tuning")
+    vectors = saved_vectors(run)
+    train = vectors.filter("split = 'train'")
+    scores = run.save(score_search(train.withColumn("fold", F.pmod(seeded_hash("fold", "image"), F.lit(5))), cells, probes, k), "scores")
+    chosen = scores.filter("chosen").first()
+    if chosen is not None:
+        labelled = train.withColumn("neighbor_label", F.col("label"))
+        near = knn_join_partitioned(vectors, labelled, k, cells=chosen["cells"], probes=chosen["probes"], carry=["neighbor_label"])
+        won = vote(near).select(F.col("query").alias("image"), "prediction")
+        run.save(vectors.select("image", "split", "label").join(won, "image", "left"), "predictions")
+    return scores
+
+
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and weighted F1 of five nearest-neighbour classifiers on the same test images.
 
