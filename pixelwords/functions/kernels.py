@@ -48,6 +48,46 @@ def nearest_rows(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best.astype(np.int32), np.einsum("ij,ij->i", diff, diff)
 
 
+class WordCells:
+    """Many words grouped around some of them, so that most groups can be ruled out for a row.
+
+    A row at distance d from a group's centre is at least d - radius from all words in
+    it. Groups that can't hold a word nearer than the best one found are skipped, so the
+    answer is that of a full comparison, and only one group's distances are held at a time.
+    """
+
+    def __init__(self, words: np.ndarray):
+        # Evenly spread rows serve as centres, about as many as words in a group.
+        self.centres = words[:: max(1, int(np.sqrt(len(words))))]
+        cell, distance = (np.concatenate(c) for c in zip(*(nearest_rows(words[i : i + 4096], self.centres) for i in range(0, len(words), 4096))))
+        self.ids = np.argsort(cell, kind="stable")  # ascending within a group, so ties go to the lower id
+        self.words = words[self.ids]
+        self.edges = np.searchsorted(cell[self.ids], np.arange(len(self.centres) + 1))
+        self.radius = np.zeros(len(self.centres))
+        np.maximum.at(self.radius, cell, np.sqrt(distance))
+
+    def nearest(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :func:`nearest_rows` against all words."""
+        best, low = np.full(len(x), np.iinfo(np.int64).max), np.full(len(x), np.inf)
+        squares = (x**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * x @ self.centres.T
+        away = np.sqrt(np.maximum(squares, 0))
+        slack = 1e-6 * (1 + away.max(initial=0))
+        least = np.maximum(0, away - self.radius - slack)
+        # Every row begins with the group of its nearest centre; most others can then be skipped.
+        own = away.argmin(1) if len(x) else np.zeros(0, int)
+        for first in (True, False):
+            for cell in range(len(self.centres)):
+                a, b = self.edges[cell], self.edges[cell + 1]
+                rows = np.flatnonzero((own == cell) if first else (own != cell) & (least[:, cell] ** 2 <= low))
+                if a == b or not len(rows):
+                    continue
+                found, distance = nearest_rows(x[rows], self.words[a:b])
+                found = self.ids[a + found]
+                better = (distance < low[rows]) | ((distance == low[rows]) & (found < best[rows]))
+                best[rows[better]], low[rows[better]] = found[better], distance[better]
+        return best, low
+
+
 def nearest_k_rows(x: np.ndarray, c: np.ndarray, k: int) -> np.ndarray:
     """Indexes of the ``k`` nearest rows of ``c`` for each row of ``x``, nearest first.
 

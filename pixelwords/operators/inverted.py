@@ -26,13 +26,19 @@ def shared_word_products(queries: DataFrame, postings: DataFrame) -> DataFrame:
     return both.groupBy("query", "image").agg(F.sum(F.col("weight") * F.col("_asked")).alias("product"))
 
 
-def search_postings(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+def vector_lengths(postings: DataFrame) -> DataFrame:
+    """``image`` and ``length``, the sum of its squared weights."""
+    return postings.groupBy("image").agg(F.sum(F.col("weight") * F.col("weight")).alias("length"))
+
+
+def search_postings(queries: DataFrame, postings: DataFrame, k: int, lengths: DataFrame | None = None) -> DataFrame:
     """``query``, ``rank``, ``image``, ``distance``: the ``k`` images nearest to each query by squared distance.
 
     Ties go to the smaller image; an image is never its own neighbour. A query
     without words has no rows. Both tables hold non-negative weights in long form, one row for a word.
+    With ``lengths`` (see :func:`vector_lengths`) given, ``postings`` needs only the words of the queries.
     """
-    lengths = postings.groupBy("image").agg(F.sum(F.col("weight") * F.col("weight")).alias("length"))
+    lengths = vector_lengths(postings) if lengths is None else lengths
     asked = queries.groupBy("query").agg(F.sum(F.col("weight") * F.col("weight")).alias("_length"))
     # One more than k, since a query may itself be among them.
     short = lengths.orderBy("length", "image").limit(k + 1)

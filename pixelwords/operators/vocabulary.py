@@ -1,9 +1,8 @@
 """Visual vocabulary: its size, k-means fitting, word assignment and fit quality.
 
-A vocabulary is a table ``(cluster int, centroid array<double>)``. Its size is a
-parameter of the job (one word per 10,000 keypoints by default), not a function
-of the data volume alone, so it is checked and then shipped whole to every task
-that assigns words.
+A vocabulary is a table ``(cluster int, centroid array<double>)``. Up to ``MAX_WORDS``
+words are shipped whole to every task that assigns words; a larger vocabulary is
+shipped in slices of that size, one after the other.
 """
 
 from __future__ import annotations
@@ -14,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixelwords.functions.kernels import nearest_rows
+from pixelwords.functions.kernels import WordCells, nearest_rows
 
-#: Largest vocabulary that is shipped to tasks whole (rows of the centroid table).
+#: Words that a task holds at a time (64 MB at 128 values a word), and words from which most are ruled out by groups.
 MAX_WORDS = 1 << 16
+GROUPED_WORDS = 4096
 
 #: Keypoints per visual word when the vocabulary size is derived from the data.
 KEYPOINTS_PER_WORD = 10_000
@@ -39,7 +39,7 @@ def centroid_matrix(centroids: DataFrame, cluster: str = "cluster", centroid: st
     """The vocabulary as a dense matrix indexed by cluster id, after a size check."""
     rows = centroids.select(cluster, centroid).limit(MAX_WORDS + 1).collect()
     if len(rows) > MAX_WORDS:
-        raise ValueError(f"vocabulary exceeds {MAX_WORDS} words; assign with a partitioned join instead")
+        raise ValueError(f"vocabulary exceeds {MAX_WORDS} words; pass its table to assign_words")
     if not rows:
         raise ValueError("the vocabulary is empty")
     ids = np.array([r[0] for r in rows], dtype=np.int64)
@@ -78,14 +78,42 @@ def assign_words(
     """Append the nearest word of every row and, optionally, the squared distance to it.
 
     Nearest is by squared Euclidean distance with ties to the lower cluster id.
-    Runs on Arrow batches with no shuffle; the vocabulary is a bounded matrix
-    captured in the task closure. Rows must hold full-length vectors.
+    Runs on Arrow batches with no shuffle. A table of words may have any size: no
+    task holds more than ``MAX_WORDS`` of them for a step. Rows must hold full-length vectors.
     """
-    mat = centroids if isinstance(centroids, np.ndarray) else centroid_matrix(centroids)
+    if isinstance(centroids, np.ndarray):
+        return _assign(df, centroids, 0, features, cluster, distance)
+    last = centroids.agg(F.max("cluster")).first()[0]
+    if last is None or last < MAX_WORDS:
+        return _assign(df, centroid_matrix(centroids), 0, features, cluster, distance)
+    # Each slice of words is a step of its own over the same batches and keeps the better answer.
+    found, low, known = df, distance or "_distance", False
+    for start in range(0, last + 1, MAX_WORDS):
+        part = centroids.filter(F.col("cluster").between(start, start + MAX_WORDS - 1))
+        part = part.select((F.col("cluster") - start).alias("cluster"), "centroid")
+        if part.isEmpty():
+            continue
+        found = _assign(found, centroid_matrix(part), start, features, "_cluster", "_low")
+        if known:
+            nearer = F.col("_low") < F.col(low)
+            found = found.withColumn(cluster, F.when(nearer, F.col("_cluster")).otherwise(F.col(cluster)))
+            found = found.withColumn(low, F.least(low, "_low")).drop("_cluster", "_low")
+        else:
+            found, known = found.withColumnsRenamed({"_cluster": cluster, "_low": low}), True
+    return found if distance else found.drop(low)
+
+
+def _assign(df: DataFrame, mat: np.ndarray, first: int, features: str, cluster: str, distance: str | None) -> DataFrame:
+    """The nearest row of ``mat`` (its number plus ``first``) for every row of ``df``."""
     dim = mat.shape[1]
     usable = np.isfinite(mat).all(axis=1)
-    ids = np.flatnonzero(usable).astype(np.int32)
+    ids = (np.flatnonzero(usable) + first).astype(np.int32)
     words = mat[usable]
+    if len(words) > GROUPED_WORDS:
+        shared = df.sparkSession.sparkContext.broadcast(WordCells(words))
+        nearest = lambda x: shared.value.nearest(x)
+    else:
+        nearest = lambda x: nearest_rows(x, words)
     fields = list(df.schema.fields) + [T.StructField(cluster, T.IntegerType(), True)]
     if distance:
         fields.append(T.StructField(distance, T.DoubleType(), True))
@@ -94,7 +122,7 @@ def assign_words(
     def run(batches):
         for batch in batches:
             x = _list_matrix(batch.column(features), dim)
-            best, dist = nearest_rows(x, words)
+            best, dist = nearest(x)
             cols = list(batch.columns) + [pa.array(ids[best], type=pa.int32())]
             if distance:
                 cols.append(pa.array(dist, type=pa.float64()))

@@ -71,8 +71,7 @@ def weights_from_counts(counts: DataFrame, corpus_size: int | None = None, offse
     """
     n = F.lit(corpus_size) if corpus_size is not None else image_count(counts)
     stats = iif(word_stats(counts), n, offset)
-    # One row per word: bounded by the vocabulary size, so it is broadcast.
-    joined = counts.join(F.broadcast(stats), "cluster")
+    joined = counts.join(stats, "cluster")
     cf = F.col("kpsCount") / F.col("kpsInCluster")
     return joined.select(
         F.col("cluster").cast("int").alias("cluster"),
@@ -106,7 +105,7 @@ def apply_word_stats(assigned: DataFrame, stats: DataFrame) -> DataFrame:
     cfIif (0 for a word unseen in the fit).
     """
     counts = word_counts(assigned)
-    joined = counts.join(F.broadcast(stats.select("cluster", "kpsInCluster", "iif")), "cluster", "left")
+    joined = counts.join(stats.select("cluster", "kpsInCluster", "iif"), "cluster", "left")
     cf = F.col("kpsCount") / F.col("kpsInCluster")
     return joined.select(
         F.col("cluster").cast("int").alias("cluster"),

@@ -188,7 +188,7 @@ def knn_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
     votes = per_k.groupBy("k", "query", F.col("neighbor_label").alias("prediction")).agg(
         F.count(F.lit(1)).alias("votes")
     )
-    votes = votes.join(F.broadcast(sizes.withColumnRenamed("label", "prediction")), "prediction", "left")
+    votes = votes.join(sizes.withColumnRenamed("label", "prediction"), "prediction", "left")
     w = Window.partitionBy("k", "query").orderBy(
         F.col("votes").desc(), F.coalesce(F.col("size"), F.lit(0)).desc(), F.col("prediction")
     )

@@ -10,6 +10,7 @@ from pixelwords.operators import duplicates as dup
 from pixelwords.operators.inverted import search_postings
 from pixelwords.operators.keypoints import valid_keypoints
 from pixelwords.operators.neighbors import knn_join
+from pixelwords.operators.search_index import SearchIndex
 from pixelwords.operators.vocabulary import assign_words
 from pixelwords.operators.weighting import apply_word_stats, iif, image_count, word_stats
 from pixelwords.plans.common import IMAGE_VECTORS_SQL, Corpus
@@ -106,22 +107,42 @@ def retrieve_similar_images(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(requests, vectors)
 
 
-def search_by_new_images(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` collection images most similar to each image in the keypoint text files.
+def _new_image_weights(run: Corpus) -> tuple[DataFrame, DataFrame]:
+    """Word weights (``image``, ``cluster``, ``weight``) of the images in the keypoint text files, and of the collection.
 
-    New images are weighted by the collection's word statistics and looked up in an inverted
-    index from words to images. Rejected lines and keypoints are saved with a reason.
+    Both use the collection's word statistics. Rejected lines and keypoints are saved with a reason.
     """
-    run = Corpus(spark, folder, "new_images")
     rows, bad_lines, bad_keypoints = parse_keypoint_lines(run.table("keypoint_lines"))
     run.save(bad_lines, "rejected_lines")
     run.save(bad_keypoints, "rejected_keypoints")
     words = assign_words(valid_keypoints(rows).select("image", "descriptor"), run.vocabulary, distance=None)
     counts = run.counts()
     stats = run.save(iif(word_stats(counts), image_count(counts)), "word_stats")
-    asked = apply_word_stats(words, stats).select(F.col("image").alias("query"), "cluster", F.col("cfIif").alias("weight"))
-    postings = run.save(run.weights().select("image", "cluster", F.col("cfIif").alias("weight")), "postings")
-    return search_postings(run.save(asked, "queries"), postings, k)
+    columns = ["image", "cluster", F.col("cfIif").alias("weight")]
+    return run.save(apply_word_stats(words, stats).select(*columns), "new_weights"), run.weights().select(*columns)
+
+
+def search_by_new_images(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` collection images most similar to each image in the keypoint text files, by an inverted index from words to images."""
+    run = Corpus(spark, folder, "new_images")
+    new, collection = _new_image_weights(run)
+    return search_postings(new.withColumnRenamed("image", "query"), run.save(collection, "postings"), k)
+
+
+def update_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to the search requests from a saved index of the collection, after the images of the keypoint text files are added to it."""
+    run = Corpus(spark, folder, "search_index")
+    new, collection = _new_image_weights(run)
+    index = SearchIndex(spark, f"{run.run_dir}/index")
+    index.add(collection)
+    index.add(new)
+    requests = run.save(request_status(clean_requests(run.table("search_requests")), index.images()), "requests")
+    good = requests.filter("status = 'ok'")
+    most = good.agg(F.max("k")).first()[0] or 0
+    # One search for each image asked for, however many requests name it.
+    near = run.save(index.search(run.save(index.weights_of(good), "queries"), most), "answers")
+    near = good.select("request_id", F.col("image").alias("query"), "k").join(near, "query").filter("rank <= k")
+    return near.select("request_id", "rank", "image", "distance")
 
 
 def top_requested_images(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:

@@ -216,13 +216,12 @@ def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_ite
     from pixelwords.operators.keypoints import flatten_descriptors
     from pixelwords.operators.vocabulary import (
         KEYPOINTS_PER_WORD,
-        centroid_matrix,
         fit_vocabulary,
         load_vocabulary,
         save_vocabulary,
     )
 
-    kp = run.save(flatten_descriptors(run.keypoints()).drop("descriptor"), "keypoints")
+    kp = run.save(run.keypoints(), "keypoints")
     n = kp.count()
     if n == 0:
         raise ValueError("no valid keypoints to fit a vocabulary on")
@@ -231,9 +230,9 @@ def _fit_and_assign(run: Corpus, sample_rows: int | None, k: int | None, max_ite
     if sample_rows is not None and n > sample_rows:
         # A hash of the id picks the sample: the same rows on every run and every retry.
         fit_rows = kp.filter(sampled(str(seed), F.col("kp_id").cast("string"), sample_rows / n))
-    save_vocabulary(fit_vocabulary(fit_rows, k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
-    words = centroid_matrix(load_vocabulary(run.spark, f"{run.run_dir}/vocabulary"))
-    assigned = assign_words(kp, words, features="features", distance=None)
+    save_vocabulary(fit_vocabulary(flatten_descriptors(fit_rows), k, max_iter=max_iter, seed=seed), f"{run.run_dir}/vocabulary")
+    words = load_vocabulary(run.spark, f"{run.run_dir}/vocabulary")
+    assigned = assign_words(kp, words, distance=None)
     out = assigned.select("kp_id", "image", parent_folder("image").alias("label"), "cluster")
     return run.save(out, "clustered_keypoints")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelwords.operators import inverted, tuning
+from pixelwords.operators.search_index import SearchIndex
 from pixelwords.plans import retrieval, saved
 from pixelwords.plans.common import Corpus
 from pixelwords.plans.words import classify_new_images
@@ -49,6 +50,49 @@ def test_inverted_index_equals_exact_search_and_compares_few_pairs(spark):
     assert inverted.shared_word_products(queries, postings).count() < 9 * 300 / 5
 
 
+def test_saved_index_takes_updates_and_is_read_in_parts(spark, tmp_path):
+    """Made-up images with few of many words; some are replaced by an update."""
+    draw = np.random.default_rng(3)
+    stored = np.zeros((80, 500))
+    for row in stored:
+        row[draw.choice(500, 6, replace=False)] = draw.integers(1, 5, 6)
+    names = [f"i{k:02d}" for k in range(60)]
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    assert index.images().count() == 0
+    index.add(long_form(spark, stored[:60], names, "image"))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "index").rglob("*.parquet")}
+    index.add(long_form(spark, stored[60:], names[:5] + [f"n{k}" for k in range(15)], "image"))
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())  # nothing is rewritten
+    (tmp_path / "index/words/update=2").mkdir()  # a stopped update, which doesn't count
+    now = dict(zip(names, stored)) | dict(zip(names[:5] + [f"n{k}" for k in range(15)], stored[60:]))
+    asked = spark.createDataFrame([("i01",), ("n3",), ("unknown",)], "image string")
+    queries = index.weights_of(asked)
+    found = defaultdict(list)
+    result = index.search(queries, 4)
+    for r in result.orderBy("query", "rank").collect():
+        found[r["query"]].append((round(r.distance, 9), r.image))
+    assert found == {n: nearest(now[n], np.array(list(now.values())), list(now), 4, n) for n in ("i01", "n3")}
+    plan = index._rows("words", queries, "cluster")._jdf.queryExecution().executedPlan().toString()
+    folders = re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (?:IN|INSET) \(?([\d, ]+)", plan)
+    assert folders and 0 < len(re.findall(r"\d+", folders[1])) <= 12 < index.buckets
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_requests_answered_from_the_updated_index(spark, scale):
+    folder = data_dir(scale)
+    answers = retrieval.update_search_index(spark, folder).collect()
+    new = {r["query"] for r in retrieval.search_by_new_images(spark, folder).collect()}
+    plain = defaultdict(dict)
+    for r in retrieval.retrieve_similar_images(spark, folder).collect():
+        plain[r.request_id][r.image] = r.distance
+    assert {r.request_id for r in answers} >= set(plain)
+    # New images take places; all others keep the distance that a search of the collection gives.
+    assert {r.image for r in answers} & new
+    for r in answers:
+        if r.image not in new and r.image in plain[r.request_id]:
+            assert r.distance == pytest.approx(plain[r.request_id][r.image], abs=1e-9)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_search_by_new_images(spark, scale):
     folder = data_dir(scale)
