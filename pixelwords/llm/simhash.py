@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelwords.operators.graph import connected_groups
+from pixelwords.llm.components import components, join_spread
 from pixelwords.session import new_run_dir
 from pixelwords.sources.tables import save_stage
 
@@ -44,17 +44,18 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed integer) per row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed integer) per row."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch["doc_id"], batch["text_hash"], pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fingerprint"]
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, fingerprint long")
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(scan, "doc_id long, text_hash long, fingerprint long")
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -79,6 +80,18 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of :func:`fingerprints` with ``component_id``."""
+    folder = new_run_dir(docs.sparkSession, "simhash")
+    rows = save_stage(fingerprints(docs, shingle, id_col, text_col), f"{folder}/fingerprints")
+    nodes = save_stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/nodes")
+    groups = components(near_links(nodes, max_bits)).withColumnsRenamed({"node": "fingerprint", "component": "group"})
+    nodes = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    heads = nodes.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    heads = nodes.join(heads, "group").select("fingerprint", "component_id")
+    return join_spread(rows, heads, ["fingerprint"], "doc_id")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle: int = SHINGLE,
@@ -94,14 +107,7 @@ def near_duplicates(
     and empty texts have fingerprint zero and link like any other; a component
     whose rows all lack an id has a null ``component_id``.
     """
-    folder = new_run_dir(docs.sparkSession, "simhash")
-    rows = save_stage(fingerprints(docs, shingle, id_col, text_col), f"{folder}/fingerprints")
-    nodes = save_stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/nodes")
-    groups = connected_groups(near_links(nodes, max_bits)).select(F.col("node").alias("fingerprint"), "group")
-    nodes = nodes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
-    heads = nodes.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    heads = nodes.join(heads, "group").select("fingerprint", "component_id")
-    return rows.join(heads, "fingerprint").select(
+    return _grouped(docs, shingle, max_bits, id_col, text_col).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -115,9 +121,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with the smallest id of each component; all columns are kept.
 
-    Rows are told apart by their ids: rows that share an id stay or go together,
-    and rows without an id stay.
+    Rows are told apart by id and text: rows that have both in common stay or go
+    together, and rows without an id stay.
     """
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    gone = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].cast("long") == gone["_gone"], "left_anti")
+    found = _grouped(docs, shingle, max_bits, id_col, text_col).filter(F.col("doc_id") != F.col("component_id"))
+    gone = found.select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct()
+    same = (docs[id_col].cast("long") == gone["_gone"]) & (F.xxhash64(docs[text_col].cast("string")) == gone["_hash"])
+    return docs.join(gone, same, "left_anti")
