@@ -109,14 +109,16 @@ def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], keep: float | N
         rest[margin] = save_stage(target.join(taken, margin, "left").select(margin, left.alias("target")), f"{folder}/{margin}")
     turn = 0
     while True:
-        start, moves = free.withColumn("before", F.col("weight")), []
+        free, moves = free.withColumn("before", F.col("weight")), []
         for margin, target in rest.items():
-            sums = start.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
+            sums = free.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
             scale = sums.select(margin, F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).alias(f"move_{margin}"))
-            start = start.join(scale, margin, "left").withColumn(f"move_{margin}", F.coalesce(f"move_{margin}", F.lit(1.0)))
-            start = start.withColumn("weight", F.least("most", F.col("weight") * F.col(f"move_{margin}")))
+            free = free.join(scale, margin, "left").withColumn(f"move_{margin}", F.coalesce(f"move_{margin}", F.lit(1.0)))
+            free = free.withColumn("weight", F.least("most", F.col("weight") * F.col(f"move_{margin}")))
+            # Saved for each margin: the next one reads the weights twice, and plans would double with every step.
+            free = save_stage(free, f"{folder}/{turn}-{margin}")
             moves.append(f"move_{margin}")
-        free, turn = save_stage(start, f"{folder}/{turn}"), turn + 1
+        turn += 1
         furthest = F.max(F.greatest(F.lit(0.0), *(F.abs(F.col(m) - 1) for m in moves)))
         left, moved = free.agg(furthest, F.sum(F.abs(F.col("weight") - F.col("before")))).first()
         free = free.drop("before", *moves)
@@ -168,10 +170,11 @@ def mix_documents(
     reachable = {m: save_stage(reachable_targets(cells, m, t, keep), f"{folder}/reachable-{m}") for m, t in targets.items()}
     rates = fit_margins(cells, reachable, keep).crossJoin(cells.agg(F.sum("tokens").alias("total")))
     rates = rates.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * keep * F.col("total") / F.col("tokens")))
+    fitted = rates = save_stage(rates, f"{folder}/fitted")
     missing = []
     for m in margins:
         if m in targets:
-            sums = rates.groupBy(m).agg(F.sum("weight").alias("sum")).join(targets[m].filter("target > 0"), m)
+            sums = fitted.groupBy(m).agg(F.sum("weight").alias("sum")).join(targets[m].filter("target > 0"), m)
             sums = sums.select(m, F.greatest(F.lit(0.0), 1 - F.col("sum") / F.col("target")).alias(f"missing_{m}"))
             rates = rates.join(sums, m, "left")
         missing.append(F.coalesce(f"missing_{m}" if m in targets else F.lit(0.0), F.lit(0.0)).alias(m))
