@@ -20,6 +20,9 @@ from pixelwords.sources.tables import save_stage
 TOLERANCE = 1e-4
 STILL = 1e-6
 
+#: Cells that one task fits. Up to so many, a round of the fit needs no shuffle.
+CELLS_PER_TASK = 200_000
+
 #: Topics by words that mark them, first match first; all other texts are "general".
 TOPICS = {
     "legal": r"(?i)licen[sc]e|copyright|warranty",
@@ -45,6 +48,11 @@ def token_weight(text: str | Column) -> Column:
     return (F.length(text) - F.length(F.translate(text, " \n", "")) + 2).cast("double")
 
 
+def save_together(table: DataFrame, path: str, tasks: int) -> DataFrame:
+    """Save a table of cells or levels in ``tasks`` files and read it back in as many parts."""
+    return save_stage(table.coalesce(tasks), path).coalesce(tasks)
+
+
 def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """``margin``, ``target``: shares of tokens raised to ``power`` and scaled to sum to one.
 
@@ -92,39 +100,38 @@ def fit_margins(cells: DataFrame, targets: dict[str, DataFrame], keep: float | N
     to what is then left of the targets.
     """
     folder = new_run_dir(cells.sparkSession, "margins")
+    tasks = 1 + cells.count() // CELLS_PER_TASK
     total = cells.agg(F.sum("tokens").alias("total"))
     cells = cells.crossJoin(total).withColumn("weight", F.col("tokens") / F.col("total")).drop("total")
     cells = cells.withColumn("most", F.col("weight") / keep if keep else F.lit(float("inf")))
     fixed = F.lit(False)
-    for margin, target in targets.items() if keep else ():
-        cells = cells.join(target.select(margin, F.col("full").alias(f"full_{margin}")), margin, "left")
+    for margin, target in targets.items():
+        full = F.col("full") if keep else F.lit(False)
+        cells = cells.join(target.select(margin, F.col("target").alias(f"target_{margin}"), full.alias(f"full_{margin}")), margin, "left")
         fixed = fixed | F.coalesce(f"full_{margin}", F.lit(False))
-    cells = cells.withColumn("fixed", fixed).drop(*(f"full_{m}" for m in targets))
-    cells = save_stage(cells.withColumn("weight", F.when(F.col("fixed"), F.col("most")).otherwise(F.col("weight"))), f"{folder}/start")
+    cells = cells.withColumn("fixed", fixed).withColumn("weight", F.when(F.col("fixed"), F.col("most")).otherwise(F.col("weight")))
+    for margin in targets:
+        taken = F.sum(F.when(F.col("fixed"), F.col("weight")).otherwise(0.0)).over(Window.partitionBy(margin))
+        cells = cells.withColumn(f"target_{margin}", F.when(F.col(f"target_{margin}").isNotNull(), F.greatest(F.lit(0.0), F.col(f"target_{margin}") - taken)))
+    cells = save_together(cells.drop(*(f"full_{m}" for m in targets)), f"{folder}/start", tasks)
     given, free = cells.filter("fixed"), cells.filter("not fixed")
-    rest = {}
-    for margin, target in targets.items():
-        taken = given.groupBy(margin).agg(F.sum("weight").alias("taken"))
-        left = F.greatest(F.lit(0.0), F.col("target") - F.coalesce("taken", F.lit(0.0)))
-        rest[margin] = save_stage(target.join(taken, margin, "left").select(margin, left.alias("target")), f"{folder}/{margin}")
+    moves = [f"move_{m}" for m in targets]
     turn = 0
     while True:
-        free, moves = free.withColumn("before", F.col("weight")), []
-        for margin, target in rest.items():
-            sums = free.groupBy(margin).agg(F.sum("weight").alias("sum")).join(target, margin)
-            scale = sums.select(margin, F.when(F.col("sum") > 0, F.col("target") / F.col("sum")).alias(f"move_{margin}"))
-            free = free.join(scale, margin, "left").withColumn(f"move_{margin}", F.coalesce(f"move_{margin}", F.lit(1.0)))
-            free = free.withColumn("weight", F.least("most", F.col("weight") * F.col(f"move_{margin}")))
-            # Saved for each margin: the next one reads the weights twice, and plans would double with every step.
-            free = save_stage(free, f"{folder}/{turn}-{margin}")
-            moves.append(f"move_{margin}")
+        free = free.withColumn("before", F.col("weight"))
+        for margin, move in zip(targets, moves):
+            # Sums over windows read the weights once, so the plan of a round stays short.
+            level = F.sum("weight").over(Window.partitionBy(margin))
+            free = free.withColumn(move, F.coalesce(F.when(level > 0, F.col(f"target_{margin}") / level), F.lit(1.0)))
+            free = free.withColumn("weight", F.least("most", F.col("weight") * F.col(move)))
+        free = save_together(free, f"{folder}/{turn}", tasks)
         turn += 1
         furthest = F.max(F.greatest(F.lit(0.0), *(F.abs(F.col(m) - 1) for m in moves)))
         left, moved = free.agg(furthest, F.sum(F.abs(F.col("weight") - F.col("before")))).first()
         free = free.drop("before", *moves)
         if left is None or left <= TOLERANCE or moved <= STILL:
             break
-    return given.unionByName(free).drop("most", "fixed").withColumn("deviation", F.lit(left or 0.0))
+    return given.unionByName(free).drop("most", "fixed", *(f"target_{m}" for m in targets)).withColumn("deviation", F.lit(left or 0.0))
 
 
 def mix_documents(
@@ -163,14 +170,16 @@ def mix_documents(
     margins = ["source", "lang", "topic"]
     cells = rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens"))
     folder = new_run_dir(docs.sparkSession, "cells")
-    cells = save_stage(cells, f"{folder}/cells")
+    counted = save_stage(cells, f"{folder}/counted")
+    tasks = 1 + counted.count() // CELLS_PER_TASK
+    cells = save_together(counted, f"{folder}/cells", tasks)
     if not isinstance(targets, dict):
         # Saved, since every round of the fit reads them.
-        targets = {m: save_stage(tempered_targets(cells, m, targets), f"{folder}/{m}") for m in margins}
-    reachable = {m: save_stage(reachable_targets(cells, m, t, keep), f"{folder}/reachable-{m}") for m, t in targets.items()}
+        targets = {m: save_together(tempered_targets(cells, m, targets), f"{folder}/{m}", tasks) for m in margins}
+    reachable = {m: save_together(reachable_targets(cells, m, t, keep), f"{folder}/reachable-{m}", tasks) for m, t in targets.items()}
     rates = fit_margins(cells, reachable, keep).crossJoin(cells.agg(F.sum("tokens").alias("total")))
     rates = rates.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * keep * F.col("total") / F.col("tokens")))
-    fitted = rates = save_stage(rates, f"{folder}/fitted")
+    fitted = rates = save_together(rates, f"{folder}/fitted", tasks)
     missing = []
     for m in margins:
         if m in targets:
@@ -178,7 +187,7 @@ def mix_documents(
             sums = sums.select(m, F.greatest(F.lit(0.0), 1 - F.col("sum") / F.col("target")).alias(f"missing_{m}"))
             rates = rates.join(sums, m, "left")
         missing.append(F.coalesce(f"missing_{m}" if m in targets else F.lit(0.0), F.lit(0.0)).alias(m))
-    rates = save_stage(rates.select(*margins, "probability", F.struct(*missing).alias("shortfall"), "deviation"), f"{folder}/rates")
+    rates = save_together(rates.select(*margins, "probability", F.struct(*missing).alias("shortfall"), "deviation"), f"{folder}/rates", tasks)
     # 53 bits of the hash as a number from 0 up to 1.
     drawn = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     return rows.join(rates, margins).select(
