@@ -104,7 +104,11 @@ def apply_word_stats(assigned: DataFrame, stats: DataFrame) -> DataFrame:
     cf (may exceed 1 for images outside the fit; null for a word unseen in it),
     cfIif (0 for a word unseen in the fit).
     """
-    counts = word_counts(assigned)
+    return weigh_counts(word_counts(assigned), stats)
+
+
+def weigh_counts(counts: DataFrame, stats: DataFrame) -> DataFrame:
+    """The same as :func:`apply_word_stats`, from word counts."""
     joined = counts.join(stats.select("cluster", "kpsInCluster", "iif"), "cluster", "left")
     cf = F.col("kpsCount") / F.col("kpsInCluster")
     return joined.select(
