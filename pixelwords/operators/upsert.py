@@ -67,3 +67,23 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, buckets: i
     merged.write.partitionBy("bucket").parquet(f"{path}/merge={number}")
     current = read_current(spark, path)
     return incoming.limit(0) if current is None else current
+
+
+def remove_images(spark: SparkSession, path: str, images: DataFrame, buckets: int = BUCKETS) -> None:
+    """Remove all keypoints of the images in column ``image`` from the table at ``path``.
+
+    Only buckets that hold such images are written anew, and like a merge the removal counts once it is complete.
+    """
+    folders = newest_buckets(spark, path)
+    # At most ``buckets`` values.
+    touched = {r[0] for r in images.select(image_bucket(buckets)).distinct().collect()} & set(folders)
+    if not touched:
+        return
+    rows = spark.read.parquet(*(folders[b] for b in sorted(touched)))
+    kept = rows.join(images.select("image").distinct(), "image", "left_anti").select(*rows.columns)
+    kept = kept.withColumn("bucket", image_bucket(buckets))
+    folder = f"{path}/merge={1 + max(map(_merge_number, matching_paths(spark, f'{path}/merge=*')))}"
+    # A bucket without rows needs an empty copy, or its older one would still hold.
+    for bucket in sorted(touched - {r[0] for r in kept.select("bucket").distinct().collect()}):
+        rows.limit(0).write.parquet(f"{folder}/bucket={bucket}")
+    kept.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["image_files", "manifest_lines", "keypoints", "keypoint_lines", "vector_lines", "centroids", "search_requests", "embeddings"]
+TABLES = ["image_files", "photo_files", "manifest_lines", "keypoints", "keypoint_lines", "vector_lines", "centroids", "search_requests", "embeddings"]
 
 
 def data_dir(scale: str) -> str:
