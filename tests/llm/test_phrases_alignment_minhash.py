@@ -159,6 +159,12 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in found) == sorted(brute_alignment(texts))
 
 
+def test_alignment_never_gathers_the_pairs_of_many_blocks_in_one_aggregate(spark):
+    paths = [tokens.vocabulary_path(name=n) for n in (alignment.LEFT, alignment.RIGHT)]
+    plan = alignment.align_tokenizers(table(spark, [(1, "some words", "x")]), *paths)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_alignment_of_repeated_rows_and_none(spark):
     paths = [tokens.vocabulary_path(name=n) for n in (alignment.LEFT, alignment.RIGHT)]
     assert alignment.align_tokenizers(table(spark, []), *paths).count() == 0
