@@ -1,8 +1,12 @@
 """Blocked exact search, partitioned search and radius pairs against NumPy brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from pixelwords.functions.kernels import block_top_k, nearest_rows
+from pixelwords.operators import neighbors
 from pixelwords.operators.neighbors import knn_join, knn_join_partitioned, pairs_within_radius, vote
 
 
@@ -73,6 +77,42 @@ def test_partitioned_search_probing_every_cell_is_exact(spark):
     assert set(counts.values()) == {3}
 
 
+def test_partitioned_search_cuts_many_queries_of_a_cell_into_blocks(spark, monkeypatch):
+    kernel = neighbors._local_top_k
+
+    def checked(*args):
+        search = kernel(*args)
+
+        def run(left, right):
+            assert len(left) <= 20, "too many queries at once"
+            return search(left, right)
+
+        return run
+
+    monkeypatch.setattr(neighbors, "_local_top_k", checked)
+    rng = np.random.default_rng(8)
+    qdf, qrows = _table(spark, rng, 60, 5, "q", dup=9)
+    cdf, crows = _table(spark, rng, 9, 5, "c")
+    by = {}
+    for r in sorted(knn_join_partitioned(qdf, cdf, 2, cells=2, probes=2, block_rows=4).collect(), key=lambda r: (r.query, r.rank)):
+        by.setdefault(r.query, []).append(r.neighbor)
+    assert by == _brute(qrows, crows, 2)
+
+
+def test_kernels_hold_a_bounded_number_of_distances():
+    rng = np.random.default_rng(4)
+    q, c = rng.integers(0, 9, (6000, 3)).astype(float), rng.integers(0, 9, (5000, 3)).astype(float)
+    q_ids, c_ids = np.arange(len(q)), np.arange(len(c))
+    tracemalloc.start()
+    rows, found, distance = block_top_k(q, q_ids, c, c_ids, 1)
+    best, low = nearest_rows(q, c)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all distances at once are 240 MB
+    assert (rows == q_ids).all() and (found == best).all() and (distance == low).all()
+    assert low[17] == ((c - q[17]) ** 2).sum(1).min()
+
+
 def test_partitioned_search_recall_with_many_cells(spark):
     rng = np.random.default_rng(6)
     vecs = rng.normal(size=(2000, 12))
