@@ -30,6 +30,23 @@ def long_form(spark, matrix: np.ndarray, names: list[str], key: str):
     return spark.createDataFrame(rows, f"{key} string, cluster int, weight double")
 
 
+def test_images_that_all_share_a_word_give_few_rows_for_each_query(spark, monkeypatch):
+    monkeypatch.setattr(inverted, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(1, 5, (200, 4)).astype(float)  # many equal ones, and every word in every image
+    rows = [(f"i{i:03d}", w, float(v)) for i, vector in enumerate(vectors) for w, v in enumerate(vector)]
+    postings = spark.createDataFrame(rows, "image string, cluster int, weight double")
+    queries = postings.withColumnRenamed("image", "query").filter("query < 'i060'")
+    found = {}
+    for r in inverted.search_postings(queries, postings, 3).orderBy("query", "rank").collect():
+        found.setdefault(r.query, []).append((r.distance, r.image))
+    for i in range(60):
+        others = [(((vectors[i] - vectors[j]) ** 2).sum(), f"i{j:03d}") for j in range(200) if j != i]
+        assert found[f"i{i:03d}"] == sorted(others)[:3]
+    products = inverted.shared_word_products(queries, postings, best=4)
+    assert products.count() <= 60 * 4 * 4  # of 60 * 200 pairs
+
+
 def test_inverted_index_equals_exact_search_and_compares_few_pairs(spark):
     """Made-up images that use few of many words, as with a large vocabulary; some are equal, some share no word."""
     draw = np.random.default_rng(1)
