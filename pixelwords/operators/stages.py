@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelwords.functions.columns import sampled
-from pixelwords.operators.keypoints import flatten_descriptors
 from pixelwords.operators.vectors import image_vectors
 from pixelwords.operators.vocabulary import KEYPOINTS_PER_WORD, assign_words, centroid_matrix, fit_vocabulary
 from pixelwords.operators.weighting import apply_word_stats, fit_word_stats
@@ -75,7 +74,7 @@ class VisualVocabulary(Estimator, _VocabularyParams, MLWritable, MLReadable):
 
     def _fit(self, dataset: DataFrame) -> "VisualVocabularyModel":
         col = self.getOrDefault("descriptorCol")
-        rows = flatten_descriptors(dataset.select("kp_id", col), col, "features")
+        rows = dataset.select("kp_id", col)
         n = rows.count()
         if n == 0:
             raise ValueError("no descriptors to fit a vocabulary on")
@@ -83,7 +82,7 @@ class VisualVocabulary(Estimator, _VocabularyParams, MLWritable, MLReadable):
         sample = self.getOrDefault("sampleRows")
         if sample and n > sample:
             rows = rows.filter(sampled(str(self.getOrDefault("seed")), F.col("kp_id").cast("string"), sample / n))
-        table = fit_vocabulary(rows, k, max_iter=self.getOrDefault("maxIter"), seed=self.getOrDefault("seed"))
+        table = fit_vocabulary(rows, k, col, max_iter=self.getOrDefault("maxIter"), seed=self.getOrDefault("seed"))
         return self._copyValues(VisualVocabularyModel(table))
 
     def write(self) -> MLWriter:
