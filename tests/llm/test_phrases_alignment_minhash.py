@@ -225,6 +225,17 @@ def test_components_of_a_path_and_a_star(spark):
     assert len(found) == 360
 
 
+def test_components_of_a_long_path_take_few_jobs(spark):
+    order = np.random.default_rng(4).permutation(3000).tolist()
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long").repartition(16)
+    spark.sparkContext.setJobGroup("a long path", "")
+    found = components.components(links).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("a long path")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 3000 and {r.component for r in found} == {0}
+    assert len(jobs) <= 40
+
+
 # Mixing with scarce levels
 
 
