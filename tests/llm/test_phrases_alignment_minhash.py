@@ -225,6 +225,17 @@ def test_components_of_a_path_and_a_star(spark):
     assert len(found) == 360
 
 
+def test_links_that_one_task_can_hold_are_not_joined(spark, monkeypatch):
+    # Every task has its own links of one large group.
+    links = spark.range(4000, numPartitions=16).selectExpr("id % 400 as a", "id % 399 as b")
+    want = {(n, 0) for n in range(400)}
+    monkeypatch.setattr(components, "TOGETHER", 300)
+    assert {tuple(r) for r in components.components(links).collect()} == want
+    monkeypatch.undo()
+    monkeypatch.setattr(components, "join_spread", None)
+    assert {tuple(r) for r in components.components(links).collect()} == want
+
+
 def test_components_of_a_long_path_take_few_jobs(spark):
     order = np.random.default_rng(4).permutation(3000).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long").repartition(16)
